@@ -30,3 +30,126 @@ def landmark_distance_map(spark: SparkSession, root: str) -> DataFrame:
     """Per neighborhood, a map from each reachable store neighborhood to its hop count."""
     t = Tables(spark, root)
     return g.distance_maps(t.neighborhood, g.hop_table(t.neighborhood, t.neighbors, t.store))
+
+
+def _agreeing_users(users: DataFrame) -> DataFrame:
+    """Distinct users ids whose rows agree on neighborhood_id, with that neighborhood."""
+    from hopcart.operators.resolve import users_by_id
+
+    return users_by_id(users).where("user_agrees").select("id", F.col("user_neighborhood").alias("neighborhood_id"))
+
+
+def _located_stores(store: DataFrame, neighborhood: DataFrame) -> DataFrame:
+    """Stores whose neighborhood_id is a neighborhood id."""
+    return store.select("id", "neighborhood_id").join(
+        g.vertex_ids(neighborhood).withColumnRenamed("id", "neighborhood_id"), "neighborhood_id", "left_semi")
+
+
+def neighborhood_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected delivery areas: each neighborhood with the smallest id of its component,
+    the component's size and the users and stores that live in it."""
+    t = Tables(spark, root)
+    vertices = g.vertex_ids(t.neighborhood)
+    comp = g.connected_components(vertices, g.known_links(t.neighborhood, t.neighbors))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+
+    def residents(df: DataFrame, name: str) -> DataFrame:
+        placed = df.select("id", "neighborhood_id").where(F.col("neighborhood_id").isNotNull()).distinct()
+        joined = placed.join(comp.withColumnRenamed("id", "neighborhood_id"), "neighborhood_id")
+        return joined.select("component", "id").distinct().groupBy("component").agg(F.count(F.lit(1)).alias(name))
+
+    out = (comp.join(sizes, "component").join(residents(t.users, "users"), "component", "left")
+           .join(residents(t.store, "stores"), "component", "left"))
+    return out.select("id", "component", "size", F.coalesce("users", F.lit(0)).alias("users"),
+                      F.coalesce("stores", F.lit(0)).alias("stores"))
+
+
+def store_eccentricity(spark: SparkSession, root: str) -> DataFrame:
+    """For each located store: neighborhoods it reaches, those it cannot, and the hop count
+    of the farthest one it reaches."""
+    t = Tables(spark, root)
+    hops = g.hop_table(t.neighborhood, t.neighbors, t.store)
+    reach = hops.groupBy(F.col("landmark").alias("neighborhood_id")).agg(
+        F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("eccentricity"))
+    total = g.vertex_ids(t.neighborhood).count()
+    stores = _located_stores(t.store, t.neighborhood).join(reach, "neighborhood_id", "left")
+    return stores.select(
+        "id", "neighborhood_id", F.coalesce("reachable", F.lit(0)).alias("reachable"),
+        (F.lit(total) - F.coalesce("reachable", F.lit(0))).cast("bigint").alias("unreachable"),
+        F.coalesce("eccentricity", F.lit(0)).cast("int").alias("eccentricity"))
+
+
+def nearest_store_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """For each customer, the store reachable in the fewest hops (ties: smallest store id),
+    with how many stores share that distance.
+
+    The nearest store is found per neighborhood (neighborhoods x store neighborhoods rows)
+    and then joined to the users, so the work does not grow with users x stores.
+    """
+    t = Tables(spark, root)
+    hops = g.hop_table(t.neighborhood, t.neighbors, t.store)
+    stores = _located_stores(t.store, t.neighborhood)
+    per_store = hops.join(stores.select(F.col("id").alias("store"), F.col("neighborhood_id").alias("landmark")),
+                          "landmark")
+    best = per_store.groupBy("id").agg(F.min(F.struct("hops", "store")).alias("b"))
+    counts = (per_store.join(best.select("id", F.col("b.hops").alias("min_hops")), "id")
+              .where(F.col("hops") == F.col("min_hops")).groupBy("id").agg(F.count(F.lit(1)).alias("stores_at_min")))
+    nearest = best.join(counts, "id").select(F.col("id").alias("neighborhood_id"),
+                                             F.col("b.store").alias("nearest_store"),
+                                             F.col("b.hops").alias("hops"), "stores_at_min")
+    located_users = _agreeing_users(t.users).join(
+        g.vertex_ids(t.neighborhood).withColumnRenamed("id", "neighborhood_id"), "neighborhood_id", "left_semi")
+    return located_users.join(nearest, "neighborhood_id", "left").select(
+        F.col("id").alias("user_id"), "nearest_store", F.col("hops").cast("int").alias("hops"),
+        F.coalesce("stores_at_min", F.lit(0)).cast("bigint").alias("stores_at_min"))
+
+
+def store_users_by_hops(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers each located store reaches at each hop count; customers it cannot
+    reach (or whose neighborhood is missing or unknown) fall under a null hop count."""
+    t = Tables(spark, root)
+    hops = g.hop_table(t.neighborhood, t.neighbors, t.store)
+    users = _agreeing_users(t.users)
+    per_nb = users.groupBy("neighborhood_id").agg(F.count(F.lit(1)).alias("n"))
+    total = users.count()
+    stores = _located_stores(t.store, t.neighborhood)
+    reached = (stores.select(F.col("id").alias("id_store"), F.col("neighborhood_id").alias("landmark"))
+               .join(hops, "landmark")
+               .join(per_nb.withColumnRenamed("neighborhood_id", "id"), "id")
+               .groupBy("id_store", "hops").agg(F.sum("n").alias("users")))
+    covered = reached.groupBy("id_store").agg(F.sum("users").alias("covered"))
+    rest = (stores.select(F.col("id").alias("id_store")).join(covered, "id_store", "left")
+            .select("id_store", F.lit(None).cast("int").alias("hops"),
+                    (F.lit(total) - F.coalesce("covered", F.lit(0))).alias("users"))
+            .where(F.col("users") > 0))
+    return reached.select("id_store", F.col("hops").cast("int"), F.col("users").cast("bigint")).unionByName(
+        rest.select("id_store", "hops", F.col("users").cast("bigint")))
+
+
+def weighted_order_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Road distance of each resolvable order: the least total link distance between the
+    customer's and the store's neighborhoods (null without a path), beside its hop count."""
+    from hopcart.plans.quoting import quotes
+
+    t = Tables(spark, root)
+    q = quotes(t)
+    routes = g.landmark_route_distance(g.weighted_links(t.neighborhood, t.neighbors),
+                                       g.store_landmarks(t.store, t.neighborhood))
+    r = routes.select(F.col("id").alias("__u"), F.col("landmark").alias("__s"), "route")
+    out = q.join(r, (q["user_neighborhood"] == r["__u"]) & (q["store_neighborhood"] == r["__s"]), "left")
+    return out.select("seq", "id", "hops", F.col("route").alias("route_distance"))
+
+
+def new_neighbor_links(spark: SparkSession, root: str) -> DataFrame:
+    """Neighborhood pairs that customers order across but that no stored link joins
+    directly, once each (smaller id first), with the number of quotes between them."""
+    from hopcart.plans.quoting import quotes
+
+    t = Tables(spark, root)
+    q = quotes(t).where(F.col("user_neighborhood") != F.col("store_neighborhood"))
+    pairs = q.select(F.least("user_neighborhood", "store_neighborhood").alias("neighborhood1_id"),
+                     F.greatest("user_neighborhood", "store_neighborhood").alias("neighborhood2_id"))
+    counted = pairs.groupBy("neighborhood1_id", "neighborhood2_id").agg(F.count(F.lit(1)).alias("orders"))
+    stored = t.neighbors.select(F.least("neighborhood1_id", "neighborhood2_id").alias("neighborhood1_id"),
+                                F.greatest("neighborhood1_id", "neighborhood2_id").alias("neighborhood2_id"))
+    return counted.join(stored, ["neighborhood1_id", "neighborhood2_id"], "left_anti")
