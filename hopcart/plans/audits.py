@@ -142,3 +142,81 @@ def entity_value_profile(spark: SparkSession, root: str) -> DataFrame:
         row = df.agg(F.array(*stats).alias("s"))
         parts.append(row.select(F.lit(entity).alias("entity"), F.inline("s")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _messages_sql(select: str) -> str:
+    from hopcart.sources.messages import DECODED_MESSAGES_SQL
+
+    return "WITH " + DECODED_MESSAGES_SQL + select
+
+
+DUPLICATE_ENTITY_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, {keys[0]} AS key1, {keys[1] if len(keys) > 1 else 'CAST(NULL AS VARCHAR)'} AS key2,
+       count(*) AS copies, count(DISTINCT ({', '.join(ENTITY_SCHEMAS[entity].fieldNames())})) AS distinct_rows
+FROM {entity} GROUP BY ALL HAVING count(*) > 1"""
+    for entity, keys in ENTITY_KEYS.items()
+)
+
+DANGLING_REFERENCES_SQL = _messages_sql(" UNION ALL ".join(
+    f"""SELECT '{source}' AS source, x.{col} AS value, count(*) AS rows FROM {table} x
+WHERE x.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.id = x.{col}) GROUP BY x.{col}"""
+    for source, table, col, ref in [
+        ("users.neighborhood_id", "users", "neighborhood_id", "neighborhood"),
+        ("store.neighborhood_id", "store", "neighborhood_id", "neighborhood"),
+        ("neighbors.neighborhood1_id", "neighbors", "neighborhood1_id", "neighborhood"),
+        ("neighbors.neighborhood2_id", "neighbors", "neighborhood2_id", "neighborhood"),
+        ("stock.id_product", "stock", "id_product", "product"),
+        ("stock.id_store", "stock", "id_store", "store"),
+        ("order_message.id_user", "valid", "id_user", "users"),
+        ("order_message.id_store", "valid", "id_store", "store"),
+        ("order_message.id_product", "valid", "id_product", "product"),
+    ]))
+
+REDELIVERED_MESSAGES_SQL = _messages_sql("""
+SELECT v.id, count(*) AS deliveries, min(v.seq) AS first_seq, max(v.seq) AS last_seq,
+       arg_min(v.received_at, v.seq) AS first_received, arg_max(v.received_at, v.seq) AS last_received,
+       count(DISTINCT m.body) = 1 AS same_body
+FROM valid v JOIN msg m USING (seq) GROUP BY v.id HAVING count(*) >= 2
+""")
+
+CONFLICTING_DECISIONS_SQL = """
+WITH d AS (SELECT seq, any_value(order_id) AS order_id, any_value(state) AS state, any_value(decided_at) AS decided_at
+           FROM decision GROUP BY seq)
+SELECT order_id, count(*) AS answers, count(*) FILTER (WHERE state = 'Aprovado') AS approvals,
+       count(*) FILTER (WHERE state = 'Reprovado') AS declines,
+       count(*) FILTER (WHERE state IS DISTINCT FROM 'Aprovado' AND state IS DISTINCT FROM 'Reprovado') AS other,
+       arg_min({'s': state}, (decided_at, seq)).s AS first_state, arg_max({'s': state}, (decided_at, seq)).s AS last_state,
+       count(*) FILTER (WHERE state = 'Aprovado') > 0 AND count(*) FILTER (WHERE state = 'Reprovado') > 0
+         AS conflicting
+FROM d GROUP BY order_id HAVING count(*) >= 2
+"""
+
+ORPHAN_DECISIONS_SQL = _messages_sql("""
+SELECT seq, any_value(order_id) AS order_id, any_value(state) AS state, any_value(decided_at) AS decided_at
+FROM decision d WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.id = d.order_id) GROUP BY seq
+""")
+
+LATE_MESSAGES_SQL = _messages_sql("""
+SELECT seq, id, date, received_at, epoch_us(received_at - date) / 1e6 AS lateness_seconds
+FROM valid WHERE epoch_us(received_at - date) > 3600 * 1e6
+""")
+
+ENTITY_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, '{f.name}' AS "column", count(*) AS rows, count(*) - count({f.name}) AS nulls,
+       count(DISTINCT {f.name}) AS "distinct",
+       {f"count(*) FILTER (WHERE {f.name} = 0)" if isinstance(f.dataType, _NUMERIC) else "CAST(NULL AS BIGINT)"} AS zeros,
+       {f"count(*) FILTER (WHERE {f.name} < 0)" if isinstance(f.dataType, _NUMERIC) else "CAST(NULL AS BIGINT)"} AS negatives,
+       {f"count(*) FILTER (WHERE regexp_full_match({f.name}, '\\s*'))" if isinstance(f.dataType, T.StringType) else "CAST(NULL AS BIGINT)"} AS blank,
+       {f"min({f.name})" if isinstance(f.dataType, T.StringType) else "CAST(NULL AS VARCHAR)"} AS min_text,
+       {f"max({f.name})" if isinstance(f.dataType, T.StringType) else "CAST(NULL AS VARCHAR)"} AS max_text
+FROM {entity}"""
+    for entity, schema in ENTITY_SCHEMAS.items() for f in schema.fields
+)
+
+LOAD_ENTITY_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, (SELECT count(*) FROM {entity}) AS rows_read,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {entity})) AS rows_written,
+       (SELECT count(*) FROM (SELECT {', '.join(keys)} FROM (SELECT DISTINCT * FROM {entity})
+                              GROUP BY ALL HAVING count(*) > 1)) AS duplicate_keys"""
+    for entity, keys in ENTITY_KEYS.items()
+)

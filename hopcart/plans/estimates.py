@@ -74,3 +74,15 @@ def store_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01, s
     q = quotes(Tables(spark, root))
     u = F.pmod(F.xxhash64(F.col("seq"), F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     return q.where(u < F.lit(fraction)).select("seq", "id", "id_store", "price")
+
+
+def _approx_top_products_sql() -> str:
+    from hopcart.sources.messages import DECODED_MESSAGES_SQL
+
+    return "WITH " + DECODED_MESSAGES_SQL + """
+SELECT id_product, count(*) AS count_estimate, count(*) / (SELECT count(*) FROM valid) AS share
+FROM valid GROUP BY id_product HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)
+"""
+
+
+APPROX_TOP_PRODUCTS_SQL = _approx_top_products_sql()

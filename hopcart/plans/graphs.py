@@ -153,3 +153,109 @@ def new_neighbor_links(spark: SparkSession, root: str) -> DataFrame:
     stored = t.neighbors.select(F.least("neighborhood1_id", "neighborhood2_id").alias("neighborhood1_id"),
                                 F.greatest("neighborhood1_id", "neighborhood2_id").alias("neighborhood2_id"))
     return counted.join(stored, ["neighborhood1_id", "neighborhood2_id"], "left_anti")
+
+
+def _graph_sql(select: str) -> str:
+    return "WITH RECURSIVE " + g.LANDMARK_HOPS_SQL + select
+
+
+UNDIRECTED_EDGES_SQL = """
+SELECT neighborhood1_id AS src, neighborhood2_id AS dst, distance FROM neighbors
+UNION ALL SELECT neighborhood2_id, neighborhood1_id, distance FROM neighbors
+"""
+
+DELIVERY_GRAPH_SQL = _graph_sql(""",
+names AS (SELECT id, min(name) AS name FROM neighborhood WHERE id IS NOT NULL GROUP BY id)
+SELECT n.id, n.name, coalesce(list_sort(list(l.dst) FILTER (WHERE l.dst IS NOT NULL)), []) AS adjacent
+FROM names n LEFT JOIN links l ON l.src = n.id GROUP BY n.id, n.name
+""")
+
+LANDMARK_DISTANCE_MAP_SQL = _graph_sql("""
+SELECT v.id, coalesce(map_from_entries(list((h.landmark, h.hops)) FILTER (WHERE h.landmark IS NOT NULL)),
+                      MAP {}) AS distances
+FROM vid v LEFT JOIN hops h ON h.id = v.id GROUP BY v.id
+""")
+
+STORE_ECCENTRICITY_SQL = _graph_sql("""
+SELECT s.id, s.neighborhood_id, count(h.id) AS reachable, (SELECT count(*) FROM vid) - count(h.id) AS unreachable,
+       coalesce(max(h.hops), 0) AS eccentricity
+FROM store s JOIN vid v ON v.id = s.neighborhood_id LEFT JOIN hops h ON h.landmark = s.neighborhood_id
+GROUP BY s.id, s.neighborhood_id
+""")
+
+NEIGHBORHOOD_COMPONENTS_SQL = """
+WITH RECURSIVE vid AS (SELECT DISTINCT id FROM neighborhood WHERE id IS NOT NULL),
+links AS (
+  SELECT DISTINCT src, dst FROM (
+    SELECT neighborhood1_id AS src, neighborhood2_id AS dst FROM neighbors
+    UNION ALL SELECT neighborhood2_id, neighborhood1_id FROM neighbors) e
+  WHERE src <> dst AND src IN (SELECT id FROM vid) AND dst IN (SELECT id FROM vid)),
+reach(id, other) AS (SELECT id, id FROM vid UNION SELECT l.dst, r.other FROM reach r JOIN links l ON l.src = r.id),
+comp AS (SELECT id, min(other) AS component FROM reach GROUP BY id),
+sizes AS (SELECT component, count(*) AS size FROM comp GROUP BY component),
+u AS (SELECT c.component, count(DISTINCT x.id) AS users FROM users x JOIN comp c ON c.id = x.neighborhood_id
+      GROUP BY c.component),
+s AS (SELECT c.component, count(DISTINCT x.id) AS stores FROM store x JOIN comp c ON c.id = x.neighborhood_id
+      GROUP BY c.component)
+SELECT comp.id, comp.component, sizes.size, coalesce(u.users, 0) AS users, coalesce(s.stores, 0) AS stores
+FROM comp JOIN sizes USING (component) LEFT JOIN u USING (component) LEFT JOIN s USING (component)
+"""
+
+_AGREEING_USERS_SQL = """,
+agree AS (SELECT id, min(neighborhood_id) AS nb FROM (SELECT DISTINCT id, neighborhood_id FROM users)
+          GROUP BY id HAVING count(*) = 1),
+located AS (SELECT s.id, s.neighborhood_id FROM store s JOIN vid v ON v.id = s.neighborhood_id)
+"""
+
+NEAREST_STORE_PER_USER_SQL = _graph_sql(_AGREEING_USERS_SQL + """,
+cand AS (SELECT a.id AS user_id, l.id AS store, h.hops FROM agree a JOIN vid v ON v.id = a.nb
+         JOIN hops h ON h.id = a.nb JOIN located l ON l.neighborhood_id = h.landmark)
+SELECT a.id AS user_id, b.store AS nearest_store, b.hops,
+       coalesce((SELECT count(*) FROM cand c WHERE c.user_id = a.id AND c.hops = b.hops), 0) AS stores_at_min
+FROM agree a JOIN vid v ON v.id = a.nb
+LEFT JOIN (SELECT user_id, arg_min(store, (hops, store)) AS store, min(hops) AS hops FROM cand GROUP BY user_id) b
+  ON b.user_id = a.id
+""")
+
+STORE_USERS_BY_HOPS_SQL = _graph_sql(_AGREEING_USERS_SQL + """
+SELECT l.id AS id_store, h.hops, count(*) AS users
+FROM located l CROSS JOIN agree a LEFT JOIN hops h ON h.landmark = l.neighborhood_id AND h.id = a.nb
+GROUP BY l.id, h.hops
+""")
+
+def _quote_sql(select: str) -> str:
+    from hopcart.plans.quoting import quoting_sql
+
+    return quoting_sql(select)
+
+
+NEW_NEIGHBOR_LINKS_SQL_SELECT = """
+SELECT least(user_neighborhood, store_neighborhood) AS neighborhood1_id,
+       greatest(user_neighborhood, store_neighborhood) AS neighborhood2_id, count(*) AS orders
+FROM quotes q
+WHERE user_neighborhood <> store_neighborhood
+  AND NOT EXISTS (SELECT 1 FROM neighbors n
+                  WHERE least(n.neighborhood1_id, n.neighborhood2_id) = least(q.user_neighborhood, q.store_neighborhood)
+                    AND greatest(n.neighborhood1_id, n.neighborhood2_id)
+                        = greatest(q.user_neighborhood, q.store_neighborhood))
+GROUP BY 1, 2
+"""
+
+WEIGHTED_ORDER_DISTANCE_SQL_SELECT = """,
+wl AS (SELECT src, dst, min(CAST(distance AS BIGINT)) AS w FROM (
+         SELECT neighborhood1_id AS src, neighborhood2_id AS dst, distance FROM neighbors
+         UNION ALL SELECT neighborhood2_id, neighborhood1_id, distance FROM neighbors) e
+       WHERE distance IS NOT NULL AND src <> dst AND src IN (SELECT id FROM vid) AND dst IN (SELECT id FROM vid)
+       GROUP BY src, dst),
+road(id, landmark, d) AS (
+  SELECT id, id, CAST(0 AS BIGINT) FROM landmarks
+  UNION
+  SELECT wl.dst, r.landmark, r.d + wl.w FROM road r JOIN wl ON wl.src = r.id
+  WHERE r.d + wl.w <= (SELECT coalesce(sum(w), 0) FROM wl)),
+best AS (SELECT id, landmark, min(d) AS d FROM road GROUP BY id, landmark)
+SELECT q.seq, q.id, q.hops, b.d AS route_distance
+FROM quotes q LEFT JOIN best b ON b.id = q.user_neighborhood AND b.landmark = q.store_neighborhood
+"""
+
+NEW_NEIGHBOR_LINKS_SQL = _quote_sql(NEW_NEIGHBOR_LINKS_SQL_SELECT)
+WEIGHTED_ORDER_DISTANCE_SQL = _quote_sql(WEIGHTED_ORDER_DISTANCE_SQL_SELECT)
