@@ -128,3 +128,24 @@ def test_dedupe_stream_matches_brute_force(spark, odd, scratch):
     got = [r.seq for r in passed.select("seq").collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+def test_windowed_counts_match_batch_across_restart(spark, odd, scratch):
+    from hopcart.streaming import monitoring
+
+    t = Tables(spark, odd)
+    files = _split(spark, t.order_message, ["seq"], 3, os.path.join(scratch, "win"))
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("win-landing", "win-out", "win-ckpt"))
+    _land(files[:2], landing)
+    monitoring.windowed_store_orders_stream(spark, odd, out=out, checkpoint=ckpt, landing=landing, files_per_batch=1)
+    _land(files[2:], landing)
+    got = monitoring.windowed_store_orders_stream(spark, odd, out=out, checkpoint=ckpt, landing=landing,
+                                                  files_per_batch=1)
+    v = valid_messages(t.order_message).where(
+        F.expr("timestampdiff(MICROSECOND, date, received_at)") <= 2 * 3600 * 1_000_000)
+    expected = v.groupBy("id_store", F.window("date", "10 minutes").start.cast("timestamp_ntz").alias("window_start")) \
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("orders"),
+             F.sum("quantity").alias("units"))
+    _same(got, expected, ["id_store", "window_start", "messages", "orders", "units"])
+    finals = spark.read.parquet(os.path.join(out, "windows")).where("final")
+    assert finals.groupBy("id_store", "window_start").count().where("count > 1").count() == 0
