@@ -14,9 +14,21 @@ succeeds exactly when ``P(i) <= opening``.  So the fold runs in two parts:
    its offset (a small window over buckets), and each bucket sums its own rows.
    The first attempt with ``P(i) > opening`` is the pair's first shortfall;
    everything before it is fulfilled with no further work.
-2. The attempts from the first shortfall on are folded in order per pair.  After
-   a shortfall the stock left is smaller than one order, so these tails are short
-   in practice; they are folded with Arrow batches in a grouped pandas function.
+2. The attempts from the first shortfall on (the pair's tail) need the real fold.
+   After a shortfall the stock left is below one order's quantity and can only rise
+   through negative quantities, so over the whole tail it stays within
+   ``[min(r0, 0), max(r0, 0) + sum of |negative quantities|]``, with ``r0`` the stock
+   before the shortfall.  For a hot pair (a tail of millions of rows) whose span is
+   small, every time
+   bucket of the tail computes, in parallel, the stock it would leave for each
+   possible incoming stock; these small tables are composed in bucket order per pair
+   to give each bucket its incoming stock, and the buckets are then folded in
+   parallel.  Every other pair is folded in one ordered pass instead,
+   streamed over Arrow batches with the balance carried between batches, so no
+   pair's history is ever held in memory at once.
+
+Within a bucket the fold is vectorised: runs of fulfilled attempts are found with
+running sums and runs of cancelled ones with a search for the next order that fits.
 """
 
 from __future__ import annotations
@@ -32,6 +44,22 @@ from hopcart.session import checkpoint_root
 
 SETTLED_COLUMNS = ("seq", "order_id", "id_product", "id_store", "quantity", "state", "outcome", "remaining")
 
+_TAIL_COLUMNS = ["seq", "order_id", "id_product", "id_store", "quantity", "decided_at"]
+_TABLE_SCHEMA = T.StructType([
+    T.StructField("id_product", T.StringType()), T.StructField("id_store", T.StringType()),
+    T.StructField("bucket", T.LongType()), T.StructField("lo", T.LongType()),
+    T.StructField("table", T.ArrayType(T.LongType())),
+])
+_INCOMING_SCHEMA = T.StructType([
+    T.StructField("id_product", T.StringType()), T.StructField("id_store", T.StringType()),
+    T.StructField("bucket", T.LongType()), T.StructField("incoming", T.LongType()),
+])
+# Widest span of stock values a pair's tail may take for the parallel bucket tables.
+TABLE_SPAN = 64
+# Tail rows from which a pair counts as hot and its tail is folded bucket by bucket in
+# parallel; smaller tails are folded in one ordered streaming pass, which is cheaper.
+HOT_TAIL_ROWS = 2_000_000
+
 _TAIL_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("order_id", T.StringType()),
@@ -52,25 +80,94 @@ def wall_clock_seconds(ts: str) -> F.Column:
             + F.hour(c) * 3600 + F.minute(c) * 60 + F.floor(F.second(c)))
 
 
-def _fold_tail(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential fold of one pair's attempts from its first shortfall on."""
-    pdf = pdf.sort_values(["decided_at", "seq"], kind="mergesort")
+def fold_run(q: np.ndarray, remaining: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Fold attempts of one pair in order from ``remaining``: (fulfilled flags, stock left
+    after each attempt, stock left at the end)."""
+    n = len(q)
+    ok = np.zeros(n, dtype=bool)
+    left = np.empty(n, dtype=np.int64)
+    i, block = 0, 32
+    while i < n:
+        # a run of fulfilled attempts: the running sum from i stays within the stock
+        cs = np.cumsum(q[i:i + block])
+        over = np.flatnonzero(cs > remaining)
+        j = len(cs) if over.size == 0 else int(over[0])
+        if j:
+            ok[i:i + j] = True
+            left[i:i + j] = remaining - cs[:j]
+            remaining -= int(cs[j - 1])
+            i += j
+        if over.size == 0:
+            block = min(block * 2, 1 << 16)
+            continue
+        # a run of cancelled attempts: up to the next one the stock covers
+        ahead = q[i:i + block]
+        fits = np.flatnonzero(ahead <= remaining)
+        k = len(ahead) if fits.size == 0 else int(fits[0])
+        left[i:i + k] = remaining
+        i += k
+        block = min(block * 2, 1 << 16) if fits.size == 0 else 32
+    return ok, left, remaining
+
+
+def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values(["decided_at", "seq"], kind="mergesort").reset_index(drop=True)
+
+
+def _bucket_table(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one (pair, bucket) of a tail: the stock it leaves for each incoming stock in the span."""
+    pdf = _ordered(pdf)
     q = pdf["quantity"].to_numpy(dtype=np.int64)
+    lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
+    table = [fold_run(q, v)[2] for v in range(lo, hi + 1)]
+    return pd.DataFrame({"id_product": [pdf["id_product"].iloc[0]], "id_store": [pdf["id_store"].iloc[0]],
+                         "bucket": [int(pdf["bucket"].iloc[0])], "lo": [lo], "table": [table]})
+
+
+def _compose_tables(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one pair: the incoming stock of each tail bucket, composing the bucket tables in order."""
+    pdf = pdf.sort_values("bucket", kind="mergesort")
     remaining = int(pdf["start"].iloc[0])
-    ok = np.zeros(len(q), dtype=bool)
-    left = np.empty(len(q), dtype=np.int64)
-    for i, qi in enumerate(q.tolist()):
-        if remaining >= qi:
-            remaining -= qi
-            ok[i] = True
-        left[i] = remaining
-    out = pdf[["seq", "order_id", "id_product", "id_store", "quantity", "decided_at"]].reset_index(drop=True)
-    out["fulfilled"] = ok
-    out["remaining"] = left
+    incoming = []
+    for lo, table in zip(pdf["lo"].tolist(), pdf["table"].tolist()):
+        incoming.append(remaining)
+        remaining = int(table[remaining - lo])
+    return pd.DataFrame({"id_product": pdf["id_product"].to_numpy(), "id_store": pdf["id_store"].to_numpy(),
+                         "bucket": pdf["bucket"].to_numpy(), "incoming": incoming})
+
+
+def _finish_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold one (pair, bucket) of a tail from its incoming stock."""
+    pdf = _ordered(pdf)
+    ok, left, _ = fold_run(pdf["quantity"].to_numpy(dtype=np.int64), int(pdf["incoming"].iloc[0]))
+    out = pdf[_TAIL_COLUMNS].copy()
+    out["fulfilled"], out["remaining"] = ok, left
     return out
 
 
-def settle(attempts: DataFrame, stock: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def _stream_fold(batches):
+    """Ordered fold over partitions sorted by (pair, decided_at, seq), one Arrow batch at a
+    time, carrying the balance of the pair in progress from batch to batch."""
+    current, remaining = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pair = pdf["id_product"].astype(str) + "\x00" + pdf["id_store"].astype(str)
+        cuts = np.flatnonzero(pair.to_numpy()[1:] != pair.to_numpy()[:-1]) + 1
+        ok = np.zeros(len(pdf), dtype=bool)
+        left = np.empty(len(pdf), dtype=np.int64)
+        for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(pdf)]):
+            key = pair.iloc[a]
+            if key != current:
+                current, remaining = key, int(pdf["start"].iloc[a])
+            ok[a:b], left[a:b], remaining = fold_run(pdf["quantity"].to_numpy(dtype=np.int64)[a:b], remaining)
+        out = pdf[_TAIL_COLUMNS].copy()
+        out["fulfilled"], out["remaining"] = ok, left
+        yield out
+
+
+def settle(attempts: DataFrame, stock: DataFrame, bucket_seconds: int = 3600,
+           table_span: int = TABLE_SPAN, hot_tail_rows: int = HOT_TAIL_ROWS) -> DataFrame:
     """Settle decisions against opening stock.
 
     ``attempts`` has one row per decision: seq, order_id, id_product, id_store,
@@ -126,9 +223,27 @@ def settle(attempts: DataFrame, stock: DataFrame, bucket_seconds: int = 3600) ->
         (F.col("opening") - F.col("taken")).alias("remaining"))
 
     tail = rows.where(F.col("pos") >= F.col("short_pos")).select(
-        *out_cols, (F.col("opening") + F.col("start_minus_opening")).alias("start"))
-    folded = tail.groupBy(*key).applyInPandas(_fold_tail, _TAIL_SCHEMA)
-    tail_out = folded.select(
+        *out_cols, "bucket", (F.col("opening") + F.col("start_minus_opening")).alias("start"))
+    span = tail.groupBy(*key).agg(
+        F.min("start").alias("start"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).alias("rises"),
+        F.count(F.lit(1)).alias("tail_rows"))
+    span = span.select(*key, "start", F.least("start", F.lit(0)).alias("lo"),
+                       (F.greatest("start", F.lit(0)) + F.col("rises")).alias("hi"),
+                       ((F.col("tail_rows") >= hot_tail_rows)
+                        & (F.greatest("start", F.lit(0)) + F.col("rises") - F.least("start", F.lit(0)) + 1
+                           <= table_span)).alias("parallel"))
+    tail = tail.drop("start").join(span, key).checkpoint(eager=True)
+    narrow = tail.where(F.col("parallel"))
+    tables = narrow.groupBy(*key, "bucket").applyInPandas(_bucket_table, _TABLE_SCHEMA)
+    incoming = (tables.join(span.select(*key, "start"), key)
+                .groupBy(*key).applyInPandas(_compose_tables, _INCOMING_SCHEMA))
+    by_bucket = (narrow.join(incoming, [*key, "bucket"])
+                 .groupBy(*key, "bucket").applyInPandas(_finish_bucket, _TAIL_SCHEMA))
+    wide = tail.where(~F.col("parallel"))
+    streamed = (wide.repartition(*key).sortWithinPartitions(*key, "decided_at", "seq")
+                .mapInPandas(_stream_fold, _TAIL_SCHEMA))
+    tail_out = by_bucket.unionByName(streamed).select(
         *out_cols,
         F.when(F.col("fulfilled"), F.lit(APPROVED)).otherwise(F.lit(CANCELLED)).alias("state"),
         F.when(F.col("fulfilled"), F.lit(FULFILLED)).otherwise(F.lit(INSUFFICIENT)).alias("outcome"),

@@ -41,9 +41,10 @@ def brute_force(rows, stock):
     return out
 
 
-def run(spark, rows, stock, bucket_seconds):
+def run(spark, rows, stock, bucket_seconds, table_span=64, hot_tail_rows=0):
     got = settle(spark.createDataFrame(rows, ATTEMPTS), spark.createDataFrame(stock, STOCK),
-                 bucket_seconds=bucket_seconds).collect()
+                 bucket_seconds=bucket_seconds, table_span=table_span,
+                 hot_tail_rows=hot_tail_rows).collect()
     return {r.seq: (r.state, r.outcome, r.remaining) for r in got}
 
 
@@ -55,15 +56,35 @@ decision = st.tuples(
 )
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(decision, min_size=1, max_size=60), st.integers(min_value=0, max_value=40),
-       st.sampled_from([1, 60, 600, 3600]))
-def test_fold_equals_serial_worker(spark, decisions, opening, bucket_seconds):
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(decision, min_size=1, max_size=60), st.integers(min_value=-5, max_value=40),
+       st.sampled_from([1, 60, 600, 3600]), st.sampled_from([0, 8, 64, 100_000]),
+       st.sampled_from([0, 5, 10**9]))
+def test_fold_equals_serial_worker(spark, decisions, opening, bucket_seconds, table_span, hot_tail_rows):
     rows = [(i, f"o{i}", p, "s1", q, state, T0 + dt.timedelta(seconds=sec))
             for i, (p, q, state, sec) in enumerate(decisions)]
     # p3 has no stock row; p1 and p2 start from the drawn quantity
     stock = [("p1", "s1", opening), ("p2", "s1", opening // 2)]
-    assert run(spark, rows, stock, bucket_seconds) == brute_force(rows, stock)
+    assert run(spark, rows, stock, bucket_seconds, table_span, hot_tail_rows) == brute_force(rows, stock)
+
+
+def test_fold_kernel_on_long_alternating_history():
+    import numpy as np
+
+    from hopcart.operators.settlement import fold_run
+
+    rng = np.random.default_rng(5)
+    q = rng.integers(-2, 11, size=20_000)
+    remaining, ok, left = 37, [], []
+    for x in q.tolist():
+        if remaining >= x:
+            remaining -= x
+            ok.append(True)
+        else:
+            ok.append(False)
+        left.append(remaining)
+    got_ok, got_left, end = fold_run(q.astype(np.int64), 37)
+    assert got_ok.tolist() == ok and got_left.tolist() == left and end == remaining
 
 
 def test_hand_worked_settlement(spark):
