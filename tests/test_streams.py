@@ -149,3 +149,25 @@ def test_windowed_counts_match_batch_across_restart(spark, odd, scratch):
     _same(got, expected, ["id_store", "window_start", "messages", "orders", "units"])
     finals = spark.read.parquet(os.path.join(out, "windows")).where("final")
     assert finals.groupBy("id_store", "window_start").count().where("count > 1").count() == 0
+
+
+def test_unanswered_quotes_match_sql_across_restart(spark, sf001, scratch):
+    from hopcart.streaming import answers
+    from tests.oracle import assert_same
+
+    t = Tables(spark, sf001)
+    om = _split(spark, t.order_message, ["received_at", "seq"], 4, os.path.join(scratch, "uq-om"))
+    dec = _split(spark, t.decision, ["decided_at", "seq"], 4, os.path.join(scratch, "uq-dec"))
+    lm, ld, out, ckpt = (os.path.join(scratch, x) for x in ("uq-om-landing", "uq-dec-landing", "uq-out", "uq-ckpt"))
+    _land(om[:2], lm)
+    _land(dec[:1], ld)
+    first = answers.unanswered_quote_stream(spark, sf001, out=out, checkpoint=ckpt, landing_messages=lm,
+                                            landing_decisions=ld, files_per_batch=1)
+    assert first.count() > 0
+    _land(om[2:], lm)
+    _land(dec[1:], ld)
+    final = answers.unanswered_quote_stream(spark, sf001, out=out, checkpoint=ckpt, landing_messages=lm,
+                                            landing_decisions=ld, files_per_batch=1)
+    assert_same(final.select(*answers.UNANSWERED_COLUMNS), sf001, answers.UNANSWERED_QUOTES_SQL, ["seq"])
+    flags = spark.read.parquet(os.path.join(out, "flags"))
+    assert flags.groupBy("seq", "batch").count().where("count > 1").count() == 0
