@@ -2,7 +2,7 @@
 
 Both queues are read as streams and merged into one stream of events keyed by
 order id: a quote (its seq and received_at) or a decision (its decided_at).  A
-grouped stateful function per id keeps the quotes still waiting for an answer
+grouped stateful function (ids hashed into a fixed number of groups) keeps the quotes still waiting for an answer
 and the decisions that may still answer one of them:
 
 * a quote is answered in time when a decision of its id falls in
@@ -25,8 +25,6 @@ let the state grow without bound.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,13 +53,18 @@ FROM quotes q LEFT JOIN answer a ON a.seq = q.seq
 WHERE a.answered_at IS NULL OR a.answered_at > q.received_at + INTERVAL 60 SECOND
 """)
 
+# Order ids are hashed into this many state groups, so one Python call serves many ids
+# with vectorised pandas steps.  It must stay the same across restarts of one checkpoint.
+ID_BUCKETS = 1024
+
 _FLAG_ROW = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
     T.StructField("at_us", T.LongType()), T.StructField("flagged", T.BooleanType()),
 ])
 _WAITING = T.StructType([
-    T.StructField("q_seq", T.ArrayType(T.LongType())), T.StructField("q_at", T.ArrayType(T.LongType())),
-    T.StructField("q_shown", T.ArrayType(T.BooleanType())), T.StructField("d_at", T.ArrayType(T.LongType())),
+    T.StructField("q_seq", T.ArrayType(T.LongType())), T.StructField("q_id", T.ArrayType(T.StringType())),
+    T.StructField("q_at", T.ArrayType(T.LongType())), T.StructField("q_shown", T.ArrayType(T.BooleanType())),
+    T.StructField("d_id", T.ArrayType(T.StringType())), T.StructField("d_at", T.ArrayType(T.LongType())),
 ])
 
 
@@ -76,48 +79,49 @@ def _from_wall_micros(c: str):
 
 def _answers_within(timeout_us: int):
     def step(key, batches, state):
-        (order_id,) = key
-        waiting: dict[int, list] = {}
-        decided: set[int] = set()
+        waiting = pd.DataFrame({"seq": pd.Series(dtype="int64"), "id": pd.Series(dtype="object"),
+                                "at": pd.Series(dtype="int64"), "shown": pd.Series(dtype="bool")})
+        decided = pd.DataFrame({"id": pd.Series(dtype="object"), "at": pd.Series(dtype="int64")})
         if state.exists:
-            q_seq, q_at, q_shown, d_at = state.get
-            waiting = {s: [a, sh] for s, a, sh in zip(q_seq, q_at, q_shown)}
-            decided = set(d_at)
-        for pdf in batches:
-            for kind, seq, at in zip(pdf["kind"], pdf["seq"], pdf["at_us"]):
-                if kind == QUOTE:
-                    waiting.setdefault(int(seq), [int(at), False])
-                else:
-                    decided.add(int(at))
+            q_seq, q_id, q_at, q_shown, d_id, d_at = state.get
+            waiting = pd.DataFrame({"seq": pd.Series(q_seq, dtype="int64"), "id": pd.Series(q_id, dtype="object"),
+                                    "at": pd.Series(q_at, dtype="int64"), "shown": pd.Series(q_shown, dtype="bool")})
+            decided = pd.DataFrame({"id": pd.Series(d_id, dtype="object"), "at": pd.Series(d_at, dtype="int64")})
+        new = [b for b in batches if len(b)]
+        if new:
+            ev = pd.concat(new, ignore_index=True)
+            q = ev[ev["kind"] == QUOTE]
+            waiting = pd.concat([waiting, pd.DataFrame({
+                "seq": q["seq"].astype("int64"), "id": q["id"], "at": q["at_us"].astype("int64"), "shown": False})],
+                ignore_index=True).drop_duplicates("seq", keep="first")
+            d = ev[ev["kind"] == DECISION]
+            decided = pd.concat([decided, pd.DataFrame({"id": d["id"], "at": d["at_us"].astype("int64")})],
+                                ignore_index=True).drop_duplicates()
         watermark = state.getCurrentWatermarkMs() * 1000
-        times = sorted(decided)
-        rows = []
-        for seq, (at, shown) in list(waiting.items()):
-            i = bisect_left(times, at)
-            if i < len(times) and times[i] <= at + timeout_us:
-                if shown:
-                    rows.append((seq, order_id, at, False))
-                del waiting[seq]
-            elif watermark > at + timeout_us:
-                if not shown:
-                    rows.append((seq, order_id, at, True))
-                del waiting[seq]
-            elif not shown:
-                rows.append((seq, order_id, at, True))
-                waiting[seq][1] = True
-        kept = [d for d in times if d >= watermark - timeout_us]
-        if not waiting and not kept:
+        out = []
+        if len(waiting):
+            # the earliest decision of the same id at or after each waiting quote
+            nearest = pd.merge_asof(
+                waiting.sort_values("at"), decided.rename(columns={"at": "d"}).sort_values("d"),
+                left_on="at", right_on="d", by="id", direction="forward")
+            in_time = nearest["d"].notna() & (nearest["d"] <= nearest["at"] + timeout_us)
+            settled = ~in_time & (watermark > nearest["at"] + timeout_us)
+            retract = in_time & nearest["shown"]
+            show = ~in_time & ~nearest["shown"]
+            out.append(nearest.loc[retract | show, ["seq", "id", "at"]].assign(flagged=show[retract | show]))
+            waiting = nearest.loc[~in_time & ~settled, ["seq", "id", "at"]].assign(shown=True)
+        decided = decided[decided["at"] >= watermark - timeout_us]
+        if not len(waiting) and not len(decided):
             state.remove()
         else:
-            seqs = list(waiting)
-            state.update(([int(s) for s in seqs], [waiting[s][0] for s in seqs],
-                          [waiting[s][1] for s in seqs], kept))
+            state.update((waiting["seq"].tolist(), waiting["id"].tolist(), waiting["at"].tolist(),
+                          waiting["shown"].tolist(), decided["id"].tolist(), decided["at"].tolist()))
             # wake up when the oldest waiting quote times out, else when the newest
             # decision can no longer answer anything
-            due = (min(a for a, _ in waiting.values()) if waiting else max(kept)) + timeout_us
+            due = int(waiting["at"].min() if len(waiting) else decided["at"].max()) + timeout_us
             state.setTimeoutTimestamp(max(due // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in _FLAG_ROW.fields])
+        if out and len(out[0]):
+            yield out[0].rename(columns={"at": "at_us"})[[f.name for f in _FLAG_ROW.fields]]
 
     return step
 
@@ -185,7 +189,8 @@ def unanswered_quote_stream(spark: SparkSession, root: str, timeout_seconds: int
     run = StreamRun(spark, "unanswered_quote_stream", out, checkpoint)
     timeout_us = int(timeout_seconds * 1_000_000)
     events = _events(spark, root, landing_messages, landing_decisions, files_per_batch)
-    flags = events.groupBy("id").applyInPandasWithState(
+    events = events.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)))
+    flags = events.groupBy("bucket").applyInPandasWithState(
         _answers_within(timeout_us), _FLAG_ROW, _WAITING, "append", GroupStateTimeout.EventTimeTimeout)
     query = (flags.writeStream.foreachBatch(batch_writer(run.out, {"flags": lambda b: b}))
              .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
