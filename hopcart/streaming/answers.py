@@ -143,26 +143,47 @@ def _events(spark: SparkSession, root: str, landing_messages: str | None, landin
     return quotes.unionByName(decisions)
 
 
-def with_answer_times(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
+def with_answer_times(flagged: DataFrame, decisions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Adds each flagged quote's answer: the earliest decision of its id at or after
     received_at, with ``late_answer`` true when there is one.
 
-    Quotes and the decisions of their ids are sorted together per id, newest first, and a
-    running minimum carries the earliest decision seen so far down to each quote (decisions
-    sort before quotes at equal times); this is one ordered pass, without pairing every
-    quote with every decision of its id.
+    Times are cut into buckets of ``bucket_seconds`` so no id, however many quotes and
+    decisions it has, is sorted in one task:
+
+    1. within its (id, bucket), quotes and decisions are sorted newest first and a running
+       minimum carries the earliest decision at or after each quote down to it (decisions
+       sort before quotes at equal times);
+    2. a quote with no such decision in its own bucket takes the earliest decision of the
+       nearest later bucket of its id, found from one minimum per (id, bucket).
+
+    Neither step pairs quotes with decisions.
     """
+    width = F.lit(int(bucket_seconds * 1_000_000))
     d = (decisions.select(F.col("order_id").alias("id"), F.col("decided_at").alias("t"))
          .join(flagged.select("id"), "id", "left_semi")
-         .select("id", "t", F.lit(DECISION).alias("kind"), F.lit(None).cast("bigint").alias("seq")))
-    q = flagged.select("id", F.col("received_at").alias("t"), F.lit(QUOTE + 2).alias("kind"), "seq")
-    newest_first = (Window.partitionBy("id").orderBy(F.col("t").desc(), F.col("kind").asc())
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    answered = F.min(F.when(F.col("kind") == DECISION, F.col("t"))).over(newest_first)
-    both = d.unionByName(q).withColumn("answered_at", answered)
-    return (both.where(F.col("kind") == QUOTE + 2)
-            .select("seq", "id", F.col("t").alias("received_at"), "answered_at",
-                    F.col("answered_at").isNotNull().alias("late_answer")))
+         .withColumn("bucket", F.floor(_wall_micros("t") / width))
+         .select("id", "bucket", "t", F.lit(DECISION).alias("kind"), F.lit(None).cast("bigint").alias("seq")))
+    q = (flagged.select("id", F.col("received_at").alias("t"), F.lit(QUOTE + 2).alias("kind"), "seq")
+         .withColumn("bucket", F.floor(_wall_micros("t") / width)))
+    in_bucket = (Window.partitionBy("id", "bucket").orderBy(F.col("t").desc(), F.col("kind").asc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = (d.unionByName(q.select(*d.columns))
+            .withColumn("near", F.min(F.when(F.col("kind") == DECISION, F.col("t"))).over(in_bucket))
+            .where(F.col("kind") == QUOTE + 2))
+    # earliest decision in any later bucket, per (id, bucket) holding a flagged quote
+    firsts = d.groupBy("id", "bucket").agg(F.min("t").alias("first"), F.lit(DECISION).alias("kind"))
+    wanted = q.select("id", "bucket").distinct().select(
+        "id", "bucket", F.lit(None).cast(firsts.schema["first"].dataType).alias("first"),
+        F.lit(QUOTE + 2).alias("kind"))
+    later_first = (Window.partitionBy("id").orderBy(F.col("bucket").desc(), F.col("kind").desc())
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    later = (firsts.unionByName(wanted)
+             .withColumn("later", F.min("first").over(later_first))
+             .where(F.col("kind") == QUOTE + 2).select("id", "bucket", "later"))
+    answered = F.coalesce(F.col("near"), F.col("later"))
+    return (near.join(later, ["id", "bucket"], "left")
+            .select("seq", "id", F.col("t").alias("received_at"), answered.alias("answered_at"),
+                    answered.isNotNull().alias("late_answer")))
 
 
 def flagged_quotes(spark: SparkSession, out: str) -> DataFrame:

@@ -171,3 +171,19 @@ def test_unanswered_quotes_match_sql_across_restart(spark, sf001, scratch):
     assert_same(final.select(*answers.UNANSWERED_COLUMNS), sf001, answers.UNANSWERED_QUOTES_SQL, ["seq"])
     flags = spark.read.parquet(os.path.join(out, "flags"))
     assert flags.groupBy("seq", "batch").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600, 10 ** 9])
+def test_answer_times_match_brute_force_for_any_bucket(spark, odd, bucket_seconds):
+    from hopcart.streaming import answers
+
+    t = Tables(spark, odd)
+    flagged = valid_messages(t.order_message).select("seq", "id", "received_at")
+    got = answers.with_answer_times(flagged, t.decision, bucket_seconds)
+    d = t.decision.select(F.col("order_id").alias("id"), "decided_at")
+    pairs = flagged.join(d, "id", "left").where(
+        F.col("decided_at").isNull() | (F.col("decided_at") >= F.col("received_at")))
+    firsts = pairs.groupBy("seq").agg(F.min("decided_at").alias("answered_at"))
+    expected = flagged.join(firsts, "seq", "left").withColumn("late_answer", F.col("answered_at").isNotNull())
+    assert got.count() == flagged.count()
+    _same(got, expected, ["seq", "id", "received_at", "answered_at", "late_answer"])
