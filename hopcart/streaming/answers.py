@@ -26,6 +26,7 @@ let the state grow without bound.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,7 +223,7 @@ def unanswered_quote_stream(spark: SparkSession, root: str, timeout_seconds: int
                  if landing_decisions is not None else Tables(spark, root).decision)
     try:
         flagged = flagged_quotes(spark, run.out)
-    except Exception:
+    except AnalysisException:  # no batch has flagged anything yet
         return spark.createDataFrame([], "seq bigint, id string, received_at timestamp_ntz, "
                                          "answered_at timestamp_ntz, late_answer boolean")
     return with_answer_times(flagged, decisions).select(*UNANSWERED_COLUMNS)
