@@ -295,10 +295,12 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = connected_components(both.select(F.col("src").alias("id")), both)
     first = named.groupBy("row").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    members = first.join(labels.withColumnRenamed("id", "row"), "row", "left").withColumn(
-        "component", F.coalesce("component", "row"))
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("copies").alias("members"))
-    # written out, so that Spark can split a set that many documents share
+    # both sides of each join below are written out, so that Spark can split a component that
+    # holds many sets and a set that many documents share
+    members = materialise(first.join(labels.withColumnRenamed("id", "row"), "row", "left").withColumn(
+        "component", F.coalesce("component", "row")), "near-duplicates-members")
+    smallest = materialise(members.groupBy("component").agg(
+        F.min("first").alias("component_id"), F.sum("copies").alias("members")), "near-duplicates-smallest")
     grouped = materialise(members.join(smallest.where("members > 1"), "component").select("row", "component_id"),
                           "near-duplicates-components")
     return described.join(grouped, "row", "left").select(
