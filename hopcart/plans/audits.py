@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hopcart.functions.clock import seconds_between
 from hopcart.schemas import APPROVED, DECLINED, ENTITY_KEYS, ENTITY_SCHEMAS
 from hopcart.sources import tables as tbl
 from hopcart.sources.messages import decode_orders, distinct_messages, valid_messages
@@ -108,7 +109,7 @@ def orphan_decisions(spark: SparkSession, root: str) -> DataFrame:
 def late_messages(spark: SparkSession, root: str, threshold_seconds: float = 3600.0) -> DataFrame:
     """Valid messages received more than ``threshold_seconds`` after their order date."""
     msgs = valid_messages(Tables(spark, root).order_message)
-    lateness = F.expr("timestampdiff(MICROSECOND, date, received_at)").cast("double") / 1e6
+    lateness = seconds_between("date", "received_at")
     return msgs.select("seq", "id", "date", "received_at", lateness.alias("lateness_seconds")).where(
         F.col("lateness_seconds") > F.lit(threshold_seconds))
 

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hopcart.functions.clock import seconds_between
 from hopcart.functions.pricing import is_finite
 from hopcart.plans.quoting import quotes
 from hopcart.plans.reports import OrderBook
@@ -132,7 +133,7 @@ def order_anomaly_scores(spark: SparkSession, root: str, threshold: float = 3.5)
     q = quotes(Tables(spark, root))
     base = q.select("seq", "id", "id_store", "id_product", F.col("quantity").cast("double").alias("quantity"),
                     F.log1p(F.greatest(_finite_or("price"), F.lit(0.0))).alias("log_price"),
-                    (F.expr("timestampdiff(MICROSECOND, date, received_at)") / 1e6).alias("delay"),
+                    seconds_between("date", "received_at").alias("delay"),
                     _finite_or("hops", -1.0).alias("hops_f"), (~is_finite("hops")).alias("unreachable"))
     base = base.checkpoint(eager=True)
     scored = _robust_z(base, ["id_product"], "quantity", "z_quantity")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopcart.operators.settlement import SETTLED_COLUMNS, SETTLED_SQL, settle, stock_movements
-from hopcart.schemas import APPROVED, DECLINED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, PENDING, STOCK_KEY
-from hopcart.session import has_at_most
+from hopcart.schemas import APPROVED, DECLINED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, PENDING, STOCK_KEY, TABLE_SCHEMAS
+from hopcart.session import folder_exists, has_at_most, work_dir
 from hopcart.sources.messages import DECODED_MESSAGES_SQL, first_deliveries, valid_messages
 from hopcart.sources.tables import Tables, table_path
 
@@ -51,14 +51,28 @@ def settle_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return written
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` read back from a new folder under the shared checkpoint root."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def closing_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stock per product and store after every approved decision has settled, with the
-    counts that explain the change.  With ``out``, merges the closing quantities into a
-    stock table there (every stored row, keyed by id_product and id_store)."""
+    counts that explain the change.  With ``out``, merges the closing quantities by
+    (id_product, id_store) into the stock table there; rows of other pairs stay as they are.
+    ``out`` may be the folder the tables are read from."""
     t = Tables(spark, root)
     closing = stock_movements(settled_decisions(t), t.stock)
     if out is not None:
-        closing.select(*STOCK_KEY, "quantity").write.mode("overwrite").parquet(table_path(out, "stock"))
+        # written elsewhere first: the stored table is read until the merge is complete
+        closing = _written(closing, "closing-stock")
+        merged, path = closing.select(*STOCK_KEY, "quantity"), table_path(out, "stock")
+        if folder_exists(spark, path):
+            stored = spark.read.schema(TABLE_SCHEMAS["stock"]).parquet(path).select(*STOCK_KEY, "quantity")
+            merged = merged.unionByName(stored.join(closing, list(STOCK_KEY), "left_anti"))
+        _written(merged, "merged-stock").write.mode("overwrite").parquet(path)
     return closing
 
 

@@ -22,9 +22,8 @@ INSUFFICIENT = "insufficient_stock"
 NO_STOCK_ROW = "no_stock_row"
 SKIPPED = "skipped"
 
-# Text format of the order date inside a message body.
-ORDER_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ORDER_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Text of the order date inside a message body: yyyy-MM-dd HH:mm:ss.
+ORDER_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 S, D, L, I = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType()
 

@@ -39,6 +39,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/hopcart/{purpose}/{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` holds no more than ``rows`` rows (reads at most rows + 1)."""
     return df.limit(rows + 1).count() <= rows

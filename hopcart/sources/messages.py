@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopcart.schemas import ORDER_DATE_FORMAT, ORDER_DATE_PATTERN
+from hopcart.schemas import ORDER_DATE_PATTERN
 
 _STRING_FIELDS = ("id", "date", "id_user", "id_store", "id_product", "state")
 _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 ORDER_COLUMNS = ("id", "date", "id_user", "id_store", "id_product", "quantity", "state", "price")
 
@@ -39,11 +39,15 @@ def decode_orders(messages: DataFrame, body: str = "body") -> DataFrame:
     columns instead of re-parsing the body once per field it mentions.
     """
     fields = ("id", "date", "id_user", "id_store", "id_product", "state", "quantity", "price")
-    parsed = messages.select("*", F.try_parse_json(F.col(body)).alias("__v"))
+    # The parser stops after the first value.  Read as an array that a zero ends, a body with
+    # anything after its object is no valid JSON, or has no zero in second place.
+    parsed = messages.select("*", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]"))).alias("__v"))
     read = F.struct(
-        *[F.schema_of_variant(F.try_variant_get("__v", f"$.{f}", "variant")).alias(f"__t_{f}") for f in fields],
-        *[F.try_variant_get("__v", f"$.{f}", "string").alias(f"__s_{f}") for f in fields],
-        F.try_variant_get("__v", "$.quantity", "bigint").alias("__q"),
+        *[F.schema_of_variant(F.try_variant_get("__v", f"$[0].{f}", "variant")).alias(f"__t_{f}") for f in fields],
+        *[F.try_variant_get("__v", f"$[0].{f}", "string").alias(f"__s_{f}") for f in fields],
+        F.try_variant_get("__v", "$[0].quantity", "bigint").alias("__q"),
+        (F.schema_of_variant(F.try_variant_get("__v", "$[1]", "variant")).isin(*_INTEGRAL_TYPES)
+         & F.try_variant_get("__v", "$[2]", "variant").isNull()).alias("__whole"),
     )
     parts = parsed.select(*messages.columns, F.inline(F.array(read)))
     date = F.when(F.col("__s_date").rlike(ORDER_DATE_PATTERN), F.col("__s_date").try_cast("timestamp_ntz"))
@@ -57,8 +61,8 @@ def decode_orders(messages: DataFrame, body: str = "body") -> DataFrame:
     price = F.when(numeric_or_text, F.col("__s_price").try_cast("double"))
     typed = parts.select(*messages.columns, *[F.col(f"__s_{f}") for f in _STRING_FIELDS],
                          date.alias("__date"), quantity.alias("__quantity"), price.alias("__price"),
-                         *[F.col(f"__t_{f}") for f in _STRING_FIELDS])
-    valid = F.col("__quantity").isNotNull() & F.col("__date").isNotNull()
+                         *[F.col(f"__t_{f}") for f in _STRING_FIELDS], "__whole")
+    valid = F.coalesce("__whole", F.lit(False)) & F.col("__quantity").isNotNull() & F.col("__date").isNotNull()
     for f in _STRING_FIELDS:
         valid = valid & F.coalesce(F.col(f"__t_{f}") == "STRING", F.lit(False))
     flagged = typed.select("*", valid.alias("__ok"))
@@ -127,7 +131,7 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     """
     fields = F.to_json(F.struct(
         F.col("id"),
-        F.date_format("date", ORDER_DATE_FORMAT).alias("date"),
+        F.substring(F.col("date").cast("string"), 1, 19).alias("date"),
         F.col("id_user"), F.col("id_store"), F.col("id_product"),
         F.col("quantity").cast("bigint").alias("quantity"),
         F.col("state"),

@@ -3,57 +3,43 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from hopcart.functions.clock import wall_micros, window_start
+from hopcart.session import folder_exists
 from hopcart.sources.messages import decode_orders
-from hopcart.streaming.common import StreamRun, batch_writer, read_queue
-from hopcart.streaming.quoting import distinct_arrivals
+from hopcart.streaming.common import StreamRun, batch_writer, read_part, read_queue
 
 WINDOW_MINUTES = 10
 LATE_AFTER = dt.timedelta(hours=2)
 
-_WINDOW_ROW = T.StructType([
-    T.StructField("id_store", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("messages", T.LongType()), T.StructField("orders", T.LongType()),
-    T.StructField("units", T.LongType()), T.StructField("final", T.BooleanType()),
-])
-_WINDOW_STATE = T.StructType([
-    T.StructField("messages", T.LongType()), T.StructField("units", T.LongType()),
-    T.StructField("ids", T.StringType()),
-])
 
+def _count(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["seq"]).groupBy("id_store", "window_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("orders"), F.sum("quantity").alias("units"))
 
-def _epoch_ms(wall: dt.datetime) -> int:
-    return int(wall.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
-
-def _count_window(key, batches, state):
-    store, start = key
-    start = pd.Timestamp(start).to_pydatetime()
-    if state.hasTimedOut:
-        messages, units, ids = state.get
-        state.remove()
-        yield pd.DataFrame([(store, start, messages, len(json.loads(ids)), units, True)],
-                           columns=[f.name for f in _WINDOW_ROW.fields])
-        return
-    messages, units, ids = state.get if state.exists else (0, 0, "[]")
-    seen = set(json.loads(ids))
-    for pdf in batches:
-        messages += len(pdf)
-        units += int(pdf["quantity"].sum())
-        seen.update(pdf["id"].tolist())
-    state.update((messages, units, json.dumps(sorted(seen))))
-    # once arrivals pass window end + LATE_AFTER, no counted message can still come
-    end = start + dt.timedelta(minutes=WINDOW_MINUTES)
-    state.setTimeoutTimestamp(max(_epoch_ms(end + LATE_AFTER) + 1, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([(store, start, messages, len(seen), units, False)],
-                       columns=[f.name for f in _WINDOW_ROW.fields])
+def _closed_windows(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Counts of the windows that close with this batch: the latest arrival is past their end
+    by the allowed lateness, and no earlier batch emitted them."""
+    rows = spark.read.parquet(f"{out}/counted").where(F.col("batch") <= batch_id)
+    clock = rows.agg(F.max("received_at").alias("now"),
+                     F.max(F.when(F.col("batch") < batch_id, F.col("received_at"))).alias("before")).first()
+    if clock["now"] is None:
+        return _count(rows)
+    open_for = dt.timedelta(minutes=WINDOW_MINUTES) + LATE_AFTER
+    closed = rows.where(F.col("window_start") < F.lit(clock["now"] - open_for))
+    if clock["before"] is not None:
+        # windows closed before can only be new if this batch brought their first message
+        late = closed.where(F.col("batch") == batch_id).select("id_store", "window_start").distinct()
+        since = F.col("window_start") >= F.lit(clock["before"] - open_for)
+        closed = closed.where(since).unionByName(closed.where(~since).join(late, ["id_store", "window_start"], "left_semi"))
+    if folder_exists(spark, f"{out}/windows"):
+        emitted = spark.read.parquet(f"{out}/windows").where(F.col("batch") < batch_id)
+        closed = closed.join(emitted, ["id_store", "window_start"], "left_anti")
+    return _count(closed)
 
 
 def windowed_store_orders_stream(spark: SparkSession, root: str, out: str | None = None,
@@ -62,32 +48,25 @@ def windowed_store_orders_stream(spark: SparkSession, root: str, out: str | None
     """Live order counts per store in ten-minute windows of order time.
 
     A valid message counts when it was received at most two hours after its order date;
-    later ones are dropped as late.  Window state is (messages, units, order ids) per
-    (store, window); a window is emitted as final once arrival time has passed its end by
-    two hours (event-time timeout on the arrival watermark), and its state is dropped.
-    Every micro-batch also upserts the running counts of the windows it touched, so the
-    table returned (the latest row per window) does not depend on where the stream stops.
+    later ones are dropped as late.  Whether it counts, and in which window, follows from the
+    message alone, so each micro-batch writes its counted messages, in a few narrow columns,
+    and the counts returned are taken from these: they are the same however the queue is split
+    into batches and in whatever order its files arrive.  ``<out>/windows`` gets each window
+    once, when arrivals are past its end by those two hours.
     """
     run = StreamRun(spark, "windowed_store_orders_stream", out, checkpoint)
-    messages = decode_orders(distinct_arrivals(read_queue(spark, "order_message", root, landing, files_per_batch)))
-    lateness = F.expr("timestampdiff(MICROSECOND, date, received_at)")
-    start = F.expr(f"date_trunc('HOUR', date) + make_interval(0, 0, 0, 0, 0, "
-                   f"CAST(floor(minute(date) / {WINDOW_MINUTES}) * {WINDOW_MINUTES} AS INT), 0)")
-    counted = (messages.where(F.col("corrupt").isNull() & (lateness <= F.lit(int(LATE_AFTER.total_seconds() * 1e6))))
-               .select("id_store", start.cast("timestamp_ntz").alias("window_start"), "id", "quantity", "__arrival"))
-    windows = counted.groupBy("id_store", "window_start").applyInPandasWithState(
-        _count_window, _WINDOW_ROW, _WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = batch_writer(run.out, {"windows": lambda b: b})
-    query = (windows.writeStream.foreachBatch(writer).option("checkpointLocation", run.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return latest_windows(spark, run.out)
+    messages = decode_orders(read_queue(spark, "order_message", root, landing, files_per_batch))
+    lateness = wall_micros("received_at") - wall_micros("date")
+    counted = messages.where(F.col("corrupt").isNull() & (lateness <= int(LATE_AFTER.total_seconds() * 1e6))).select(
+        "seq", "id_store", window_start("date", WINDOW_MINUTES).alias("window_start"), "id", "quantity", "received_at")
+    write_counted = batch_writer(run.out, {"counted": lambda b: b})
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_counted(batch, batch_id)
+        _closed_windows(spark, run.out, batch_id).withColumn("final", F.lit(True)).write.mode("overwrite").parquet(
+            f"{run.out}/windows/batch={batch_id}")
 
-def latest_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The latest row of every window written by the windowed stream (final when closed)."""
-    rows = spark.read.parquet(f"{out}/windows")
-    latest = rows.groupBy("id_store", "window_start").agg(
-        F.max(F.struct("final", "batch", "messages", "orders", "units")).alias("r"))
-    return latest.select("id_store", "window_start", F.col("r.messages").alias("messages"),
-                         F.col("r.orders").alias("orders"), F.col("r.units").alias("units"))
+    query = (counted.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return _count(read_part(spark, run.out, "counted", counted))
