@@ -8,7 +8,9 @@ price and weight of a product).  Exact copies count once.
 Every lookup is an equi-join on a deduplicated dimension, so each order row
 meets at most one dimension row and no join can multiply orders.  Spark picks
 broadcast or shuffle joins from the dimension sizes (adaptive execution
-re-plans at run time); nothing is forced.
+re-plans at run time); nothing is forced.  The deduplicated users and products are
+written once and read back: a join directly above an aggregation can't be split, and the
+best seller's orders would then meet in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopcart.session import written
+
 # Order in which failed lookups are reported.
 REASONS = ("product", "user", "store", "neighborhood")
 
@@ -48,8 +52,8 @@ def lookup_orders(orders: DataFrame, users: DataFrame, store: DataFrame, product
     Added columns: user_neighborhood, store_neighborhood, unit_price, weight,
     weight_fee and reason.
     """
-    u = users_by_id(users).withColumnRenamed("id", "__uid")
-    p = products_by_id(product).withColumnRenamed("id", "__pid")
+    u = written(users_by_id(users), "users-by-id").withColumnRenamed("id", "__uid")
+    p = written(products_by_id(product), "products-by-id").withColumnRenamed("id", "__pid")
     s = stores_by_id(store).withColumn("__store_found", F.lit(True)).withColumnRenamed("id", "__sid")
     out = (orders
            .join(p, orders["id_product"] == p["__pid"], "left")

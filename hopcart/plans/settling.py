@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from hopcart.operators.settlement import SETTLED_COLUMNS, SETTLED_SQL, settle, stock_movements
 from hopcart.schemas import APPROVED, DECLINED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, PENDING, STOCK_KEY, TABLE_SCHEMAS
-from hopcart.session import folder_exists, has_at_most, work_dir
+from hopcart.session import folder_exists, written
 from hopcart.sources.messages import DECODED_MESSAGES_SQL, first_deliveries, valid_messages
 from hopcart.sources.tables import Tables, table_path
 
-# Largest store count that initial_stock broadcasts to every product partition.
-STORE_BROADCAST_ROWS = 1_000_000
-
 
 def distinct_decisions(t: Tables) -> DataFrame:
     """One row per decision seq (rows repeated under one seq are copies)."""
@@ -51,13 +48,6 @@ def settle_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return written
 
 
-def _written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` read back from a new folder under the shared checkpoint root."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def closing_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stock per product and store after every approved decision has settled, with the
     counts that explain the change.  With ``out``, merges the closing quantities by
@@ -67,12 +57,12 @@ def closing_stock(spark: SparkSession, root: str, out: str | None = None) -> Dat
     closing = stock_movements(settled_decisions(t), t.stock)
     if out is not None:
         # written elsewhere first: the stored table is read until the merge is complete
-        closing = _written(closing, "closing-stock")
+        closing = written(closing, "closing-stock")
         merged, path = closing.select(*STOCK_KEY, "quantity"), table_path(out, "stock")
         if folder_exists(spark, path):
             stored = spark.read.schema(TABLE_SCHEMAS["stock"]).parquet(path).select(*STOCK_KEY, "quantity")
             merged = merged.unionByName(stored.join(closing, list(STOCK_KEY), "left_anti"))
-        _written(merged, "merged-stock").write.mode("overwrite").parquet(path)
+        written(merged, "merged-stock").write.mode("overwrite").parquet(path)
     return closing
 
 
@@ -117,16 +107,13 @@ def apply_decisions(spark: SparkSession, root: str) -> DataFrame:
 def initial_stock(spark: SparkSession, root: str, quantity: int = 200, out: str | None = None) -> DataFrame:
     """The same opening quantity of every distinct product at every distinct store.
 
-    The result is the product of the two id sets by definition.  The store ids are
-    broadcast to the product partitions when their count is within a checked bound;
-    beyond it Spark plans the product without a broadcast.  With ``out``, the opening
+    The result is the product of the two id sets by definition.  With ``out``, the opening
     stock table there is replaced in full.
     """
     t = Tables(spark, root)
     stores = t.store.select(F.col("id").alias("id_store")).where(F.col("id_store").isNotNull()).distinct()
     products = t.product.select(F.col("id").alias("id_product")).where(F.col("id_product").isNotNull()).distinct()
-    side = F.broadcast(stores) if has_at_most(stores, STORE_BROADCAST_ROWS) else stores
-    stock = products.crossJoin(side).select("id_product", "id_store", F.lit(quantity).cast("bigint").alias("quantity"))
+    stock = products.crossJoin(stores).select("id_product", "id_store", F.lit(quantity).cast("bigint").alias("quantity"))
     if out is not None:
         stock.write.mode("overwrite").parquet(table_path(out, "stock"))
         return spark.read.parquet(table_path(out, "stock"))

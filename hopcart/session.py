@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder and size checks.
+"""Session-level helpers: the shared checkpoint folder and tables written to it.
 
 Jobs never create their own session; they take the caller's.  Lineage of
 iterative jobs is cut with reliable checkpoints written under the folder the
@@ -39,12 +39,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/hopcart/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once and read back from a new folder under the shared checkpoint root."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever store the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds no more than ``rows`` rows (reads at most rows + 1)."""
-    return df.limit(rows + 1).count() <= rows

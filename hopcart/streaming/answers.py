@@ -2,31 +2,32 @@
 
 Both queues are read as streams and merged into one stream of events keyed by
 order id: a quote (its seq and received_at) or a decision (its decided_at).  A
-grouped stateful function (ids hashed into a fixed number of groups) keeps the quotes still waiting for an answer
-and the decisions that may still answer one of them:
+grouped stateful function (ids hashed into a fixed number of groups) keeps the quotes
+still waiting for an answer and the decisions that may still answer one of them:
 
 * a quote is answered in time when a decision of its id falls in
   ``[received_at, received_at + timeout]``; it then leaves the state;
-* once the event-time watermark passes ``received_at + timeout`` no decision
-  that could answer it in time can arrive any more, so it is flagged for good
+* once the event-time watermark passes ``received_at + timeout`` it stays flagged
   and leaves the state;
 * a decision is kept only while a waiting or future quote could still be
   answered by it, i.e. while ``decided_at >= watermark - timeout``.
 
 The state of an id therefore spans at most the timeout plus the watermark delay.
+The watermark only decides what the state forgets; no row is dropped for being late.
+A quote that comes after its decision was forgotten, or before a decision that is late,
+is flagged, and the timeout is applied again when the flagged rows are read.
+
 Each micro-batch writes a row for every quote whose status it changed (flagged,
 or answered after an earlier provisional flag) into its own idempotent batch
-folder; the table read back is the latest row per seq, so the flagged set does
-not depend on where the stream stops.  The time of a late answer is looked up
-when the flagged rows are read, from the decision log that has arrived by then:
-it can come any time later, and keeping flagged quotes in state until then would
-let the state grow without bound.
+folder; the table read back is the latest row per seq.  Its answer is looked up then,
+from the decision log that has arrived: an answer can come any time later, and keeping
+flagged quotes in state until then would let the state grow without bound.  The result
+therefore depends only on what has arrived, not on its order or on where the stream stops.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +35,18 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hopcart.plans.quoting import quoting_sql
 from hopcart.schemas import QUEUE_SCHEMAS
+from hopcart.session import folder_exists
 from hopcart.sources.messages import decode_orders
 from hopcart.sources.tables import Tables
 from hopcart.streaming.common import StreamRun, batch_writer, event_time, read_queue
-from hopcart.streaming.quoting import COPY_DELAY, distinct_arrivals, fixed_lookups, resolved_orders
+from hopcart.streaming.quoting import fixed_lookups, resolved_orders
 
 QUOTE, DECISION = 0, 1
 
+# How far behind the newest event of its queue a row usually comes.  The state is kept that
+# much longer, so that few quotes are flagged only to be found answered when they are read.
+USUAL_DELAY = "1 hour"
+
 UNANSWERED_COLUMNS = ["seq", "id", "received_at", "answered_at", "late_answer"]
 
 # DuckDB statement of the same result over whole tables, with the default 60-second timeout.
@@ -117,10 +123,6 @@ def _answers_within(timeout_us: int):
         else:
             state.update((waiting["seq"].tolist(), waiting["id"].tolist(), waiting["at"].tolist(),
                           waiting["shown"].tolist(), decided["id"].tolist(), decided["at"].tolist()))
-            # wake up when the oldest waiting quote times out, else when the newest
-            # decision can no longer answer anything
-            due = int(waiting["at"].min() if len(waiting) else decided["at"].max()) + timeout_us
-            state.setTimeoutTimestamp(max(due // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         if out and len(out[0]):
             yield out[0].rename(columns={"at": "at_us"})[[f.name for f in _FLAG_ROW.fields]]
 
@@ -129,16 +131,16 @@ def _answers_within(timeout_us: int):
 
 def _events(spark: SparkSession, root: str, landing_messages: str | None, landing_decisions: str | None,
             files_per_batch: int | None) -> DataFrame:
-    """One stream of quote and decision events keyed by order id, repeated queue rows dropped."""
+    """One stream of quote and decision events keyed by order id; repeated queue rows may repeat."""
     lookups = fixed_lookups(Tables(spark, root))
-    messages = decode_orders(distinct_arrivals(
-        read_queue(spark, "order_message", root, landing_messages, files_per_batch)))
+    messages = decode_orders(read_queue(spark, "order_message", root, landing_messages, files_per_batch)
+                             .withColumn("__arrival", event_time("received_at"))
+                             .withWatermark("__arrival", USUAL_DELAY))
     quotes = resolved_orders(messages, lookups).select(
         "id", F.lit(QUOTE).alias("kind"), "seq", _wall_micros("received_at").alias("at_us"), "__arrival")
     decisions = (read_queue(spark, "decision", root, landing_decisions, files_per_batch)
                  .withColumn("__arrival", event_time("decided_at"))
-                 .withWatermark("__arrival", COPY_DELAY)
-                 .dropDuplicates(["seq", "__arrival"])
+                 .withWatermark("__arrival", USUAL_DELAY)
                  .select(F.col("order_id").alias("id"), F.lit(DECISION).alias("kind"), "seq",
                          _wall_micros("decided_at").alias("at_us"), "__arrival"))
     return quotes.unionByName(decisions)
@@ -189,7 +191,9 @@ def with_answer_times(flagged: DataFrame, decisions: DataFrame, bucket_seconds:
 
 def flagged_quotes(spark: SparkSession, out: str) -> DataFrame:
     """The quotes whose latest status written by the stream is flagged."""
-    rows = spark.read.parquet(f"{out}/flags")
+    schema = T.StructType([*_FLAG_ROW.fields, T.StructField("batch", T.LongType())])
+    path = f"{out}/flags"
+    rows = spark.read.schema(schema).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], schema)
     latest = rows.groupBy("seq").agg(F.max(F.struct("batch", "flagged", "id", "at_us")).alias("r"))
     return latest.where("r.flagged").select(
         "seq", F.col("r.id").alias("id"), _from_wall_micros("r.at_us").alias("received_at"))
@@ -205,15 +209,14 @@ def unanswered_quote_stream(spark: SparkSession, root: str, timeout_seconds: int
     received.  Returns one row per quote whose answer is missing or later than the
     timeout, with the answer's time (null when none has arrived) and ``late_answer``.
     Runs until every available row of both queues is processed; called again with the
-    same ``out`` and ``checkpoint`` it resumes.  Rows are assumed to arrive at most the
-    watermark delay behind the newest event time of their queue.
+    same ``out`` and ``checkpoint`` it resumes.  Rows may arrive in any order and any time late.
     """
     run = StreamRun(spark, "unanswered_quote_stream", out, checkpoint)
     timeout_us = int(timeout_seconds * 1_000_000)
     events = _events(spark, root, landing_messages, landing_decisions, files_per_batch)
     events = events.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)))
     flags = events.groupBy("bucket").applyInPandasWithState(
-        _answers_within(timeout_us), _FLAG_ROW, _WAITING, "append", GroupStateTimeout.EventTimeTimeout)
+        _answers_within(timeout_us), _FLAG_ROW, _WAITING, "append", GroupStateTimeout.NoTimeout)
     query = (flags.writeStream.foreachBatch(batch_writer(run.out, {"flags": lambda b: b}))
              .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -221,9 +224,6 @@ def unanswered_quote_stream(spark: SparkSession, root: str, timeout_seconds: int
         raise query.exception()
     decisions = (spark.read.schema(QUEUE_SCHEMAS["decision"]).parquet(landing_decisions)
                  if landing_decisions is not None else Tables(spark, root).decision)
-    try:
-        flagged = flagged_quotes(spark, run.out)
-    except AnalysisException:  # no batch has flagged anything yet
-        return spark.createDataFrame([], "seq bigint, id string, received_at timestamp_ntz, "
-                                         "answered_at timestamp_ntz, late_answer boolean")
-    return with_answer_times(flagged, decisions).select(*UNANSWERED_COLUMNS)
+    waited = _wall_micros("answered_at") - _wall_micros("received_at")
+    return (with_answer_times(flagged_quotes(spark, run.out), decisions)
+            .where(F.col("answered_at").isNull() | (waited > timeout_us)).select(*UNANSWERED_COLUMNS))

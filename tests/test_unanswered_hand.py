@@ -24,17 +24,7 @@ def _write(spark, folder, name, rows):
     spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(folder)
 
 
-def _land(spark, root, landing, name, rows):
-    """Writes ``rows`` as one Parquet file and links it into the ``landing`` folder."""
-    staged = os.path.join(root, "staged-" + name)
-    _write(spark, staged, name, rows)
-    file = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
-    os.makedirs(landing, exist_ok=True)
-    os.link(os.path.join(staged, file), os.path.join(landing, name + ".parquet"))
-
-
-def test_unanswered_edges_across_a_restart(spark):
-    root = tempfile.mkdtemp(prefix="hopcart-unanswered-")
+def _entities(spark, root):
     entities = {
         "neighborhood": [("001", "A"), ("003", "C")],
         "neighbors": [("001", "003", 1)],
@@ -45,6 +35,20 @@ def test_unanswered_edges_across_a_restart(spark):
     }
     for name, rows in entities.items():
         _write(spark, os.path.join(root, f"{name}.parquet"), name, rows)
+
+
+def _land(spark, root, landing, name, rows, part=0):
+    """Writes ``rows`` as one Parquet file and links it into the ``landing`` folder."""
+    staged = os.path.join(root, f"staged-{name}-{part}")
+    _write(spark, staged, name, rows)
+    file = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.makedirs(landing, exist_ok=True)
+    os.link(os.path.join(staged, file), os.path.join(landing, f"{name}-{part}.parquet"))
+
+
+def test_unanswered_edges_across_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="hopcart-unanswered-")
+    _entities(spark, root)
     messages = [
         (1, _at(0), _body("a1", "10001", "010", 1)),     # answered at the same instant
         (2, _at(0), _body("a2", "10001", "010", 1)),     # answered exactly at the timeout
@@ -82,3 +86,26 @@ def test_unanswered_edges_across_a_restart(spark):
         5: ("a5", _at(30), _at(300), True),
         6: ("a6", _at(0), _at(630), True),
     }
+
+
+def test_quotes_and_answers_that_come_hours_late(spark):
+    root = tempfile.mkdtemp(prefix="hopcart-unanswered-")
+    _entities(spark, root)
+    lm, ld = os.path.join(root, "om-landing"), os.path.join(root, "dec-landing")
+
+    def flagged(part, messages, decisions):
+        if messages:
+            _land(spark, root, lm, "order_message", messages, part)
+        _land(spark, root, ld, "decision", decisions, part)
+        rows = answers.unanswered_quote_stream(
+            spark, root, out=os.path.join(root, "out"), checkpoint=os.path.join(root, "ckpt"),
+            landing_messages=lm, landing_decisions=ld).collect()
+        return sorted((r.seq, r.answered_at, r.late_answer) for r in rows)
+
+    day = 86400
+    assert flagged(1, [(9, _at(day), _body("b9", "10001", "010", 1))], [(109, "b9", "Aprovado", _at(day + 30))]) == []
+    older = [(n, _at(0), _body(f"b{n}", "10001", "010", 1)) for n in (1, 2, 3)]
+    assert flagged(2, older, [(102, "b2", "Aprovado", _at(30)), (103, "b3", "Aprovado", _at(300))]) == [
+        (1, None, False), (3, _at(300), True)]
+    # an answer in time that is delivered last of all
+    assert flagged(3, older[:1], [(101, "b1", "Reprovado", _at(20))]) == [(3, _at(300), True)]
