@@ -2,74 +2,50 @@
 
 Each approved attempt takes its full quantity when the remaining stock covers
 it and is cancelled otherwise, in (decided_at, seq) order.  A cancelled
-attempt takes nothing, so a later, smaller one may still succeed: the result
-is not a running sum, but it starts as one.
-
-While every attempt of a pair succeeds, the stock left after attempt i is
-``opening - P(i)`` with ``P`` the running sum of quantities, and attempt i
-succeeds exactly when ``P(i) <= opening``.  So the fold runs in two parts:
-
-1. Running sums, computed in parallel even for a pair that holds a third of all
-   attempts: attempts are cut into time buckets, bucket totals give each bucket
-   its offset (a small window over buckets), and each bucket sums its own rows.
-   The first attempt with ``P(i) > opening`` is the pair's first shortfall;
-   everything before it is fulfilled with no further work.
-2. The attempts from the first shortfall on (the pair's tail) need the real fold.
-   After a shortfall the stock left is below one order's quantity and can only rise
-   through negative quantities, so over the whole tail it stays within
-   ``[min(r0, 0), max(r0, 0) + sum of |negative quantities|]``, with ``r0`` the stock
-   before the shortfall.  For a hot pair (a tail of millions of rows) whose span is
-   small, every time
-   bucket of the tail computes, in parallel, the stock it would leave for each
-   possible incoming stock; these small tables are composed in bucket order per pair
-   to give each bucket its incoming stock, and the buckets are then folded in
-   parallel.  Every other pair is folded in one ordered pass instead,
-   streamed over Arrow batches with the balance carried between batches, so no
-   pair's history is ever held in memory at once.
-
-Within a bucket the fold is vectorised: runs of fulfilled attempts are found with
-running sums and runs of cancelled ones with a search for the next order that fits.
+attempt takes nothing, so a later, smaller one may still succeed, and a negative
+quantity adds stock: the result is not a running sum.
+
+A pair that holds a large share of all attempts is still settled in parallel.  Its history is
+cut into parts of about equal numbers of attempts, and every part gets bounds for the stock
+it starts with:
+
+- Let ``c`` be the largest order less one.  After an order of ``q`` units a lower bound ``l``
+  becomes ``max(0, l - q)`` and an upper bound ``u`` becomes ``max(c, u - q)``.  Both follow
+  from running sums and their maxima, without any fold, and they never lie more than ``c``
+  apart.  As long as nothing was cancelled they are equal.
+- A part whose start is known and whose running sum stays within it cancels nothing: its
+  result is plain column arithmetic.
+- Any other part computes the stock it leaves for each possible start.  These short tables are
+  put together in order per pair, which gives every part its true start, and then all parts are
+  folded at the same time.
+
+A pair with few attempts is a single part, whose start is its opening stock.  Parts stream
+through their task in order, so no part is held in memory as a whole.  Orders beyond all the
+stock a pair ever had are always cancelled and don't count as its largest order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hopcart.schemas import APPROVED, CANCELLED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, SKIPPED, STOCK_KEY
-from hopcart.session import checkpoint_root
+from hopcart.session import written
 
 SETTLED_COLUMNS = ("seq", "order_id", "id_product", "id_store", "quantity", "state", "outcome", "remaining")
 
-_TAIL_COLUMNS = ["seq", "order_id", "id_product", "id_store", "quantity", "decided_at"]
-_TABLE_SCHEMA = T.StructType([
-    T.StructField("id_product", T.StringType()), T.StructField("id_store", T.StringType()),
-    T.StructField("bucket", T.LongType()), T.StructField("lo", T.LongType()),
-    T.StructField("table", T.ArrayType(T.LongType())),
-])
-_INCOMING_SCHEMA = T.StructType([
-    T.StructField("id_product", T.StringType()), T.StructField("id_store", T.StringType()),
-    T.StructField("bucket", T.LongType()), T.StructField("incoming", T.LongType()),
-])
-# Widest span of stock values a pair's tail may take for the parallel bucket tables.
-TABLE_SPAN = 64
-# Tail rows from which a pair counts as hot and its tail is folded bucket by bucket in
-# parallel; smaller tails are folded in one ordered streaming pass, which is cheaper.
-HOT_TAIL_ROWS = 2_000_000
-
-_TAIL_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("id_product", T.StringType()),
-    T.StructField("id_store", T.StringType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("decided_at", T.TimestampNTZType()),
-    T.StructField("fulfilled", T.BooleanType()),
-    T.StructField("remaining", T.LongType()),
-])
+PART_ROWS = 200_000  # attempts of one pair that are settled together
+SLOT_SECONDS = 600  # parts begin at multiples of this
+
+_PART = [*STOCK_KEY, "part"]
+_ATTEMPT = ["seq", "order_id", *STOCK_KEY, "quantity", "decided_at"]
+_PART_TYPES = "id_product string, id_store string, part bigint"
+_FOLDED_TYPES = ("seq bigint, order_id string, id_product string, id_store string, quantity bigint, "
+                 "decided_at timestamp_ntz, fulfilled boolean, remaining bigint")
 
 
 def wall_clock_seconds(ts: str) -> F.Column:
@@ -110,64 +86,130 @@ def fold_run(q: np.ndarray, remaining: int) -> tuple[np.ndarray, np.ndarray, int
     return ok, left, remaining
 
 
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["decided_at", "seq"], kind="mergesort").reset_index(drop=True)
-
-
-def _bucket_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (pair, bucket) of a tail: the stock it leaves for each incoming stock in the span."""
-    pdf = _ordered(pdf)
-    q = pdf["quantity"].to_numpy(dtype=np.int64)
-    lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-    table = [fold_run(q, v)[2] for v in range(lo, hi + 1)]
-    return pd.DataFrame({"id_product": [pdf["id_product"].iloc[0]], "id_store": [pdf["id_store"].iloc[0]],
-                         "bucket": [int(pdf["bucket"].iloc[0])], "lo": [lo], "table": [table]})
-
-
-def _compose_tables(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one pair: the incoming stock of each tail bucket, composing the bucket tables in order."""
-    pdf = pdf.sort_values("bucket", kind="mergesort")
-    remaining = int(pdf["start"].iloc[0])
-    incoming = []
-    for lo, table in zip(pdf["lo"].tolist(), pdf["table"].tolist()):
-        incoming.append(remaining)
-        remaining = int(table[remaining - lo])
-    return pd.DataFrame({"id_product": pdf["id_product"].to_numpy(), "id_store": pdf["id_store"].to_numpy(),
-                         "bucket": pdf["bucket"].to_numpy(), "incoming": incoming})
+def stock_left(q: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The stock that attempts leave, for each stock in ``left`` that they may start with.
 
-
-def _finish_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one (pair, bucket) of a tail from its incoming stock."""
-    pdf = _ordered(pdf)
-    ok, left, _ = fold_run(pdf["quantity"].to_numpy(dtype=np.int64), int(pdf["incoming"].iloc[0]))
-    out = pdf[_TAIL_COLUMNS].copy()
-    out["fulfilled"], out["remaining"] = ok, left
-    return out
-
-
-def _stream_fold(batches):
-    """Ordered fold over partitions sorted by (pair, decided_at, seq), one Arrow batch at a
-    time, carrying the balance of the pair in progress from batch to batch."""
-    current, remaining = None, None
+    Different starts soon lead to the same stock, which is then followed once.
+    """
+    i = 0
+    while i < len(q):
+        values, back = np.unique(left, return_inverse=True)
+        if len(values) > 64:
+            block = q[i:i + 64]
+            for units in block:
+                values = np.where(values >= units, values - units, values)
+        else:
+            block = q[i:i + 4096]
+            values = np.array([fold_run(block, int(v))[2] for v in values], np.int64)
+        left = values[back]
+        i += len(block)
+    return left
+
+
+def _stretches(pdf: pd.DataFrame, keys: list[str]) -> Iterator[tuple[int, int, tuple]]:
+    """(first row, row after the last, key) of every run of rows with equal keys."""
+    values = [pdf[k].to_numpy() for k in keys]
+    changes = np.logical_or.reduce([v[1:] != v[:-1] for v in values])
+    edges = np.r_[0, np.flatnonzero(changes) + 1, len(pdf)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield a, b, tuple(v[a] for v in values)
+
+
+def _tables(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each part, the stock it leaves for every start from ``lo`` to ``hi``."""
+    current, left = None, None
+    columns = [*_PART, "leaves"]
     for pdf in batches:
         if pdf.empty:
             continue
-        pair = pdf["id_product"].astype(str) + "\x00" + pdf["id_store"].astype(str)
-        cuts = np.flatnonzero(pair.to_numpy()[1:] != pair.to_numpy()[:-1]) + 1
-        ok = np.zeros(len(pdf), dtype=bool)
-        left = np.empty(len(pdf), dtype=np.int64)
-        for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(pdf)]):
-            key = pair.iloc[a]
+        q, done = pdf["quantity"].to_numpy(dtype=np.int64), []
+        for a, b, key in _stretches(pdf, _PART):
             if key != current:
-                current, remaining = key, int(pdf["start"].iloc[a])
-            ok[a:b], left[a:b], remaining = fold_run(pdf["quantity"].to_numpy(dtype=np.int64)[a:b], remaining)
-        out = pdf[_TAIL_COLUMNS].copy()
-        out["fulfilled"], out["remaining"] = ok, left
-        yield out
-
-
-def settle(attempts: DataFrame, stock: DataFrame, bucket_seconds: int = 3600,
-           table_span: int = TABLE_SPAN, hot_tail_rows: int = HOT_TAIL_ROWS) -> DataFrame:
+                if current is not None:
+                    done.append((*current, left))
+                current, left = key, np.arange(pdf["lo"].iloc[a], pdf["hi"].iloc[a] + 1)
+            left = stock_left(q[a:b], left)
+        yield pd.DataFrame(done, columns=columns)
+    if current is not None:
+        yield pd.DataFrame([(*current, left)], columns=columns)
+
+
+def _true_starts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stock each part starts with, from the parts of each pair in order."""
+    pair, stock = None, 0
+    for pdf in batches:
+        starts = []
+        for *key, lo, taken, leaves in zip(*(pdf[c] for c in (*STOCK_KEY, "lo", "taken", "leaves"))):
+            if key != pair:
+                pair, stock = key, lo
+            starts.append(stock)
+            stock = stock - taken if leaves is None else int(leaves[stock - lo])
+        yield pdf[_PART].assign(start=np.array(starts, np.int64))
+
+
+def _fold(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Settle parts in order, carrying the stock of the one in progress from batch to batch."""
+    current, stock = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        q = pdf["quantity"].to_numpy(dtype=np.int64)
+        ok, left = np.zeros(len(pdf), bool), np.zeros(len(pdf), np.int64)
+        for a, b, key in _stretches(pdf, _PART):
+            if key != current:
+                current, stock = key, int(pdf["start"].iloc[a])
+            ok[a:b], left[a:b], stock = fold_run(q[a:b], stock)
+        yield pdf[_ATTEMPT].assign(fulfilled=ok, remaining=left)
+
+
+def in_parts(attempts: DataFrame, part_rows: int = PART_ROWS, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """Attempts with their ``part``, whether they are ``hopeless`` (beyond all stock the pair
+    ever had) and ``local``, the running sum of the others' quantities within the part."""
+    pair = Window.partitionBy(*STOCK_KEY)
+    before = pair.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    attempts = attempts.withColumn("slot", F.floor(wall_clock_seconds("decided_at") / F.lit(slot_seconds)))
+    slots = attempts.groupBy(*STOCK_KEY, "slot").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("returned"))
+    slots = slots.select(
+        *STOCK_KEY, "slot", F.sum("returned").over(pair).alias("returned"),
+        F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(part_rows)).alias("part"))
+    running = Window.partitionBy(*_PART).orderBy("decided_at", "seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hopeless = F.col("quantity") > F.greatest("opening", F.lit(0)) + F.col("returned")
+    return (attempts.join(slots, [*STOCK_KEY, "slot"]).withColumn("hopeless", hopeless)
+            .withColumn("counted", F.when(F.col("hopeless"), 0).otherwise(F.col("quantity")))
+            .withColumn("local", F.sum("counted").over(running)).drop("slot", "returned"))
+
+
+def part_bounds(rows: DataFrame) -> DataFrame:
+    """Per part: its attempts, the units they ask for (``taken``), the least and greatest stock it
+    may start with (``lo``, ``hi``), whether it is sure to cancel nothing but hopeless orders
+    (``calm``) and whether any start of its pair is uncertain (``uncertain``)."""
+    pair = Window.partitionBy(*STOCK_KEY)
+    before = pair.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*_PART).agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("opening").alias("opening"), F.sum("counted").alias("taken"),
+        F.max("local").alias("peak"), F.max("counted").alias("largest"))
+    parts = parts.withColumn("sold", F.sum("taken").over(before)).withColumn(
+        "c", F.greatest(F.max("largest").over(pair) - 1, F.lit(0)))
+    parts = parts.withColumn("top", F.max(F.coalesce("sold", F.lit(0)) + F.col("peak")).over(before))
+    opening, first = F.col("opening"), F.col("sold").isNull()
+    parts = parts.withColumn("lo", F.when(first | (opening < 0), opening)
+                             .otherwise(F.greatest(opening, F.col("top")) - F.col("sold")))
+    parts = parts.withColumn("hi", F.when(first, opening).otherwise(
+        F.col("c") + F.greatest(opening - F.col("c"), F.lit(0), F.col("top")) - F.col("sold")))
+    return parts.select(*_PART, "attempts", "taken", "lo", "hi",
+                        ((F.col("lo") == F.col("hi")) & (F.col("peak") <= F.col("lo"))).alias("calm"),
+                        F.max(F.col("lo") < F.col("hi")).over(pair).alias("uncertain"))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Every part whole and in order within one task, the parts of a pair over many."""
+    return rows.repartition(*_PART).sortWithinPartitions(*_PART, "decided_at", "seq")
+
+
+def settle(attempts: DataFrame, stock: DataFrame, part_rows: int = PART_ROWS,
+           slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Settle decisions against opening stock.
 
     ``attempts`` has one row per decision: seq, order_id, id_product, id_store,
@@ -179,77 +221,35 @@ def settle(attempts: DataFrame, stock: DataFrame, bucket_seconds: int = 3600,
     insufficient_stock, no_stock_row or skipped) and ``remaining`` (the stock
     right after the row; null unless the pair has a stock row and the row is an attempt).
     """
-    key = list(STOCK_KEY)
-    checkpoint_root(attempts.sparkSession)
-    is_attempt = F.coalesce(F.col("state") == APPROVED, F.lit(False))
-    opening = stock.select(*key, F.col("quantity").alias("opening"))
-    # The decisions feed four branches below; materialise them once (reliably) so the
-    # message decoding and lookups behind them run a single time.
-    decisions = attempts.select("seq", "order_id", "id_product", "id_store", "quantity", "decided_at", "state")
-    decisions = decisions.join(opening, key, "left").checkpoint(eager=True)
-
-    skipped = decisions.where(~is_attempt).select(
-        "seq", "order_id", "id_product", "id_store", "quantity", "decided_at", "state",
-        F.lit(SKIPPED).alias("outcome"), F.lit(None).cast("bigint").alias("remaining"))
-    approved = decisions.where(is_attempt)
-    no_row = approved.where(F.col("opening").isNull()).select(
-        "seq", "order_id", "id_product", "id_store", "quantity", "decided_at", "state",
-        F.lit(NO_STOCK_ROW).alias("outcome"), F.lit(None).cast("bigint").alias("remaining"))
-
-    rows = (approved.where(F.col("opening").isNotNull())
-            .withColumn("bucket", F.floor(wall_clock_seconds("decided_at") / F.lit(bucket_seconds))))
-    buckets = rows.groupBy(*key, "bucket").agg(F.sum("quantity").alias("bucket_units"))
-    before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(*key, "bucket", F.coalesce(F.sum("bucket_units").over(before), F.lit(0))
-                             .alias("offset"))
-    within = Window.partitionBy(*key, "bucket").orderBy("decided_at", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = (rows.withColumn("local", F.sum("quantity").over(within))
-            .join(buckets, [*key, "bucket"])
-            .withColumn("taken", F.col("offset") + F.col("local"))
-            .withColumn("pos", F.struct("decided_at", "seq"))
-            .checkpoint(eager=True))
-
-    first_short = rows.where(F.col("taken") > F.col("opening")).groupBy(*key).agg(
-        F.min(F.struct("decided_at", "seq", "taken", "quantity")).alias("fs"))
-    first_short = first_short.select(
-        *key, F.struct(F.col("fs.decided_at"), F.col("fs.seq")).alias("short_pos"),
-        (F.col("fs.quantity") - F.col("fs.taken")).alias("start_minus_opening"))
-    rows = rows.join(first_short, key, "left")
-
-    out_cols = ["seq", "order_id", "id_product", "id_store", "quantity", "decided_at"]
-    head = rows.where(F.col("short_pos").isNull() | (F.col("pos") < F.col("short_pos"))).select(
-        *out_cols, F.lit(APPROVED).alias("state"), F.lit(FULFILLED).alias("outcome"),
-        (F.col("opening") - F.col("taken")).alias("remaining"))
-
-    tail = rows.where(F.col("pos") >= F.col("short_pos")).select(
-        *out_cols, "bucket", (F.col("opening") + F.col("start_minus_opening")).alias("start"))
-    span = tail.groupBy(*key).agg(
-        F.min("start").alias("start"),
-        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).alias("rises"),
-        F.count(F.lit(1)).alias("tail_rows"))
-    span = span.select(*key, "start", F.least("start", F.lit(0)).alias("lo"),
-                       (F.greatest("start", F.lit(0)) + F.col("rises")).alias("hi"),
-                       ((F.col("tail_rows") >= hot_tail_rows)
-                        & (F.greatest("start", F.lit(0)) + F.col("rises") - F.least("start", F.lit(0)) + 1
-                           <= table_span)).alias("parallel"))
-    tail = tail.drop("start").join(span, key).checkpoint(eager=True)
-    narrow = tail.where(F.col("parallel"))
-    tables = narrow.groupBy(*key, "bucket").applyInPandas(_bucket_table, _TABLE_SCHEMA)
-    incoming = (tables.join(span.select(*key, "start"), key)
-                .groupBy(*key).applyInPandas(_compose_tables, _INCOMING_SCHEMA))
-    by_bucket = (narrow.join(incoming, [*key, "bucket"])
-                 .groupBy(*key, "bucket").applyInPandas(_finish_bucket, _TAIL_SCHEMA))
-    wide = tail.where(~F.col("parallel"))
-    streamed = (wide.repartition(*key).sortWithinPartitions(*key, "decided_at", "seq")
-                .mapInPandas(_stream_fold, _TAIL_SCHEMA))
-    tail_out = by_bucket.unionByName(streamed).select(
-        *out_cols,
+    opening = stock.select(*STOCK_KEY, F.col("quantity").alias("opening"))
+    # written once, so that the decoding and lookups behind the decisions run a single time
+    decisions = written(attempts.select(*_ATTEMPT, "state").join(opening, list(STOCK_KEY), "left"), "decisions")
+    approved = F.coalesce(F.col("state") == APPROVED, F.lit(False))
+    untouched = decisions.where(~approved | F.col("opening").isNull()).select(
+        *_ATTEMPT, "state", F.when(approved, F.lit(NO_STOCK_ROW)).otherwise(F.lit(SKIPPED)).alias("outcome"),
+        F.lit(None).cast("bigint").alias("remaining"))
+
+    rows = written(in_parts(decisions.where(approved & F.col("opening").isNotNull()).drop("state"),
+                            part_rows, slot_seconds), "attempts")
+    parts = written(part_bounds(rows), "attempt-parts")
+    unsettled = parts.where("uncertain and not calm").select(*_PART, "lo", "hi")
+    tables = _in_order(rows.select(*_PART, "quantity", "decided_at", "seq").join(unsettled, _PART)).mapInPandas(
+        _tables, f"{_PART_TYPES}, leaves array<bigint>")
+    starts = (parts.where("uncertain").select(*_PART, "lo", "taken").join(tables, _PART, "left")
+              .repartition(*STOCK_KEY).sortWithinPartitions(*_PART)
+              .mapInPandas(_true_starts, f"{_PART_TYPES}, start bigint"))
+    starts = written(parts.join(starts, _PART, "left").select(
+        *_PART, "calm", F.coalesce("start", "lo").alias("start")), "attempt-starts")
+
+    calm = rows.join(starts.where("calm"), _PART).select(
+        *_ATTEMPT, (~F.col("hopeless")).alias("fulfilled"), (F.col("start") - F.col("local")).alias("remaining"))
+    folded = _in_order(rows.select(*_ATTEMPT, "part").join(starts.where("not calm"), _PART)).mapInPandas(
+        _fold, _FOLDED_TYPES)
+    settled = calm.unionByName(folded).select(
+        *_ATTEMPT,
         F.when(F.col("fulfilled"), F.lit(APPROVED)).otherwise(F.lit(CANCELLED)).alias("state"),
-        F.when(F.col("fulfilled"), F.lit(FULFILLED)).otherwise(F.lit(INSUFFICIENT)).alias("outcome"),
-        "remaining")
-
-    return skipped.unionByName(no_row).unionByName(head).unionByName(tail_out)
+        F.when(F.col("fulfilled"), F.lit(FULFILLED)).otherwise(F.lit(INSUFFICIENT)).alias("outcome"), "remaining")
+    return untouched.unionByName(settled)
 
 
 def stock_movements(settled: DataFrame, stock: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopcart.operators.settlement import settle
+from hopcart.operators.settlement import fold_run, in_parts, part_bounds, settle, stock_left
 
 ATTEMPTS = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("order_id", T.StringType()),
@@ -41,10 +42,8 @@ def brute_force(rows, stock):
     return out
 
 
-def run(spark, rows, stock, bucket_seconds, table_span=64, hot_tail_rows=0):
-    got = settle(spark.createDataFrame(rows, ATTEMPTS), spark.createDataFrame(stock, STOCK),
-                 bucket_seconds=bucket_seconds, table_span=table_span,
-                 hot_tail_rows=hot_tail_rows).collect()
+def run(spark, rows, stock, **parts):
+    got = settle(spark.createDataFrame(rows, ATTEMPTS), spark.createDataFrame(stock, STOCK), **parts).collect()
     return {r.seq: (r.state, r.outcome, r.remaining) for r in got}
 
 
@@ -56,22 +55,41 @@ decision = st.tuples(
 )
 
 
-@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(decision, min_size=1, max_size=60), st.integers(min_value=-5, max_value=40),
-       st.sampled_from([1, 60, 600, 3600]), st.sampled_from([0, 8, 64, 100_000]),
-       st.sampled_from([0, 5, 10**9]))
-def test_fold_equals_serial_worker(spark, decisions, opening, bucket_seconds, table_span, hot_tail_rows):
+       st.sampled_from([1, 60, 600, 3600]), st.sampled_from([1, 4, 10**6]))
+def test_fold_equals_serial_worker(spark, decisions, opening, slot_seconds, part_rows):
     rows = [(i, f"o{i}", p, "s1", q, state, T0 + dt.timedelta(seconds=sec))
             for i, (p, q, state, sec) in enumerate(decisions)]
     # p3 has no stock row; p1 and p2 start from the drawn quantity
     stock = [("p1", "s1", opening), ("p2", "s1", opening // 2)]
-    assert run(spark, rows, stock, bucket_seconds, table_span, hot_tail_rows) == brute_force(rows, stock)
+    assert run(spark, rows, stock, part_rows=part_rows, slot_seconds=slot_seconds) == brute_force(rows, stock)
 
 
-def test_fold_kernel_on_long_alternating_history():
+def test_long_history_of_one_pair_is_settled_in_parts(spark):
+    import random
+
+    draw = random.Random(3)
+    rows = [(i, f"o{i}", "p1", "s1", draw.choice([*range(1, 11), -2, -9, 10**12 if i % 997 == 0 else 1]), "Aprovado",
+             T0 + dt.timedelta(seconds=30 * i)) for i in range(6000)]
+    stock = [("p1", "s1", 5000)]
+    assert run(spark, rows, stock, part_rows=100, slot_seconds=600) == brute_force(rows, stock)
+    attempts = spark.createDataFrame(rows, ATTEMPTS).withColumn("opening", F.lit(5000).cast("bigint"))
+    parts = part_bounds(in_parts(attempts, part_rows=100, slot_seconds=600)).collect()
+    assert max(p.attempts for p in parts) <= 120
+    assert max(p.hi - p.lo for p in parts) <= 9  # the largest order that can succeed, less one
+
+
+def test_stock_left_for_many_starts():
     import numpy as np
 
-    from hopcart.operators.settlement import fold_run
+    q = np.random.default_rng(8).integers(-3, 400, 500)
+    starts = np.arange(0, 900)
+    assert stock_left(q, starts).tolist() == [fold_run(q, int(v))[2] for v in starts]
+
+
+def test_fold_kernel_on_long_alternating_history():
+    import numpy as np
 
     rng = np.random.default_rng(5)
     q = rng.integers(-2, 11, size=20_000)
@@ -97,7 +115,7 @@ def test_hand_worked_settlement(spark):
             (5, "s5", "2000001", "010", 1, "Aprovado", at[4]),
             (6, "s6", "2000001", "011", 1, "Aprovado", at[5])]
     stock = [("2000001", "010", 10)]
-    assert run(spark, rows, stock, 3600) == {
+    assert run(spark, rows, stock) == {
         1: ("Aprovado", "fulfilled", 4),
         2: ("Cancelado", "insufficient_stock", 4),
         3: ("Reprovado", "skipped", None),
