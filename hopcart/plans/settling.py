@@ -48,6 +48,16 @@ def settle_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return written
 
 
+def merge_stock(changed: DataFrame, opening: DataFrame, out: str) -> None:
+    """Put the quantities of ``changed`` into the stock table in the folder ``out`` by (id_product,
+    id_store); all other rows stay.  Without a table there, ``opening`` is taken as the stored one."""
+    spark, path = changed.sparkSession, table_path(out, "stock")
+    stored = spark.read.schema(TABLE_SCHEMAS["stock"]).parquet(path) if folder_exists(spark, path) else opening
+    merged = changed.select(*STOCK_KEY, "quantity").unionByName(
+        stored.select(*STOCK_KEY, "quantity").join(changed, list(STOCK_KEY), "left_anti"))
+    written(merged, "merged-stock").write.mode("overwrite").parquet(path)
+
+
 def closing_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stock per product and store after every approved decision has settled, with the
     counts that explain the change.  With ``out``, merges the closing quantities by
@@ -58,11 +68,7 @@ def closing_stock(spark: SparkSession, root: str, out: str | None = None) -> Dat
     if out is not None:
         # written elsewhere first: the stored table is read until the merge is complete
         closing = written(closing, "closing-stock")
-        merged, path = closing.select(*STOCK_KEY, "quantity"), table_path(out, "stock")
-        if folder_exists(spark, path):
-            stored = spark.read.schema(TABLE_SCHEMAS["stock"]).parquet(path).select(*STOCK_KEY, "quantity")
-            merged = merged.unionByName(stored.join(closing, list(STOCK_KEY), "left_anti"))
-        written(merged, "merged-stock").write.mode("overwrite").parquet(path)
+        merge_stock(closing, t.stock, out)
     return closing
 
 

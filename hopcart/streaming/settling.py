@@ -11,14 +11,16 @@ are folded in (decided_at, seq) order; across micro-batches, in arrival order.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hopcart.operators.settlement import SETTLED_COLUMNS
+from hopcart.operators.settlement import SETTLED_COLUMNS, fold_run
 from hopcart.schemas import APPROVED, CANCELLED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, SKIPPED, STOCK_KEY
+from hopcart.session import folder_exists
 from hopcart.sources.messages import first_deliveries
 from hopcart.sources.tables import Tables
 from hopcart.streaming.common import StreamRun, batch_writer, event_time, read_queue
@@ -42,20 +44,19 @@ ALERT_SCHEMA = T.StructType([
 _BALANCE_ALERTED = T.StructType([T.StructField("remaining", T.LongType()), T.StructField("alerted", T.BooleanType())])
 
 
-def _fold(pdf: pd.DataFrame, remaining):
-    """Outcome, state and remaining stock of each decision of one pair, in order."""
-    outcomes, states, left = [], [], []
-    for state, qty in zip(pdf["state"].tolist(), pdf["quantity"].tolist()):
-        if state != APPROVED:
-            outcomes.append(SKIPPED), states.append(state), left.append(None)
-        elif remaining is None:
-            outcomes.append(NO_STOCK_ROW), states.append(APPROVED), left.append(None)
-        elif remaining >= qty:
-            remaining -= qty
-            outcomes.append(FULFILLED), states.append(APPROVED), left.append(remaining)
-        else:
-            outcomes.append(INSUFFICIENT), states.append(CANCELLED), left.append(remaining)
-    return outcomes, states, left, remaining
+def _fold(pdf: pd.DataFrame, remaining: int | None):
+    """Outcome, state and remaining stock of each decision of one pair, in order, and the stock
+    left at the end; ``remaining`` is None for a pair without a stock row."""
+    approved = (pdf["state"] == APPROVED).to_numpy(dtype=bool, na_value=False)
+    outcomes = np.where(approved, NO_STOCK_ROW, SKIPPED).astype(object)
+    states = pdf["state"].to_numpy(dtype=object, copy=True)
+    left = pd.Series(pd.NA, index=range(len(pdf)), dtype="Int64")
+    if remaining is not None:
+        ok, after, remaining = fold_run(pdf["quantity"].to_numpy(dtype=np.int64)[approved], remaining)
+        outcomes[approved] = np.where(ok, FULFILLED, INSUFFICIENT)
+        states[approved] = np.where(ok, APPROVED, CANCELLED)
+        left[approved] = after
+    return outcomes, states, left.array, remaining
 
 
 def _ordered(batches) -> pd.DataFrame:
@@ -72,7 +73,7 @@ def _settle_pair(key, batches, state):
         state.update((remaining,))
     out = pdf[["seq", "order_id", "id_product", "id_store", "quantity"]].copy()
     out["state"], out["outcome"] = states, outcomes
-    out["remaining"] = pd.array(left, dtype="Int64")
+    out["remaining"] = left
     out["decided_at"] = pdf["decided_at"].to_numpy()
     yield out
 
@@ -83,18 +84,13 @@ def _alert_pair(key, batches, state):
     if pd.isna(opening):
         return
     remaining, alerted = (state.get if state.exists else (int(opening), False))
-    rows = []
-    for s, qty, seq, at in zip(pdf["state"], pdf["quantity"], pdf["seq"], pdf["decided_at"]):
-        if s != APPROVED:
-            continue
-        if remaining >= qty:
-            remaining -= qty
-        elif not alerted:
-            alerted = True
-            rows.append((key[0], key[1], int(seq), at, int(qty), int(remaining)))
+    outcomes, _, left, remaining = _fold(pdf, remaining)
+    short = np.flatnonzero(outcomes == INSUFFICIENT)
+    if len(short) and not alerted:
+        alerted = True
+        yield (pdf.iloc[short[:1]][["id_product", "id_store", "seq", "decided_at", "quantity"]]
+               .assign(remaining=int(left[short[0]])))
     state.update((remaining, alerted))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in ALERT_SCHEMA.fields])
 
 
 def _decisions_on_orders(spark: SparkSession, root: str, landing: str | None, files_per_batch: int | None):
@@ -155,11 +151,9 @@ def _touched_rows(batch: DataFrame) -> DataFrame:
 def current_stock(spark: SparkSession, stock: DataFrame, out: str) -> DataFrame:
     """The live stock table: every stock row with its latest upserted quantity (the
     opening quantity when untouched) and the seq of the last attempt at the pair."""
-    try:
-        updates = spark.read.parquet(f"{out}/updates")
-    except Exception:
+    if not folder_exists(spark, f"{out}/updates"):
         return stock.select(*STOCK_KEY, "quantity", F.lit(None).cast("bigint").alias("last_seq"))
-    latest = updates.groupBy(*STOCK_KEY).agg(F.max(F.struct("batch", "quantity", "last_seq")).alias("u"))
+    latest = spark.read.parquet(f"{out}/updates").groupBy(*STOCK_KEY).agg(F.max(F.struct("batch", "quantity", "last_seq")).alias("u"))
     return stock.join(latest, list(STOCK_KEY), "left").select(
         *STOCK_KEY, F.coalesce(F.col("u.quantity"), F.col("quantity")).alias("quantity"),
         F.col("u.last_seq").alias("last_seq"))
