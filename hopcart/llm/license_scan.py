@@ -39,14 +39,16 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("All-Rights-Reserved", "All rights reserved."),
+    ("Copyright", "Copyright (c)"),
 )
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_WORD = re.compile(r"©|[^\W_]+(?:[.-][^\W_]+)*")
 _FOUND = "doc_id bigint, license string, coverage double, begin bigint, end bigint"
 
 
 def words_of(text: str) -> list[tuple[str, int, int]]:
-    """Lower-case words with the places where they begin and end."""
-    return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+    """Lower-case words with the places where they begin and end; the copyright sign counts as the c of (c)."""
+    return [(m[0].lower().replace("©", "c"), m.start(), m.end()) for m in _WORD.finditer(text)]
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:

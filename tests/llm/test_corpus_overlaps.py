@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hopcart.llm import decontamination, license_scan, main_text, near_duplicates
@@ -147,3 +148,18 @@ def test_pipeline_keeps_columns_and_packs(spark, sf001):
         after = stage(spark, docs, sf001)
         assert after.columns == docs.columns and 0 < after.count() <= docs.count(), name
     assert corpus_pipeline.run(spark, sf001).select("doc_id").distinct().count() > 0
+
+
+def test_every_kind_of_licence_line_is_found(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("text")).where(
+        F.col("text").rlike("(?i)licen[sc]e|rights reserved|copyright|©")).distinct()
+    kinds = lines.select(F.xxhash64("text").alias("doc_id"), "text")
+    assert kinds.count() >= 5
+    assert kinds.join(license_scan.scan(kinds), "doc_id", "left_anti").collect() == []
+
+
+def test_reserved_rights_and_copyright_notices():
+    find = license_scan.LicenceMatcher().find
+    assert [f[0] for f in find("Copyright © 2020 Some Press. ALL RIGHTS\nRESERVED")] == ["Copyright", "All-Rights-Reserved"]
+    assert find("All the rights of copyright holders") == []
