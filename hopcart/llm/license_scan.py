@@ -1,13 +1,14 @@
 """Finds licence notices in documents by aligning them with known texts.
 
-A notice may be wrapped, re-cased or slightly edited, so it is aligned word by word by the
+A notice may be wrapped, re-cased or slightly edited, but the words that tell one licence from
+another (its name, variant and version) must stand as in the template, with no word between
+them.  Where they do, the template's other words are aligned with the words around them by the
 patience method: words that occur once in both the template and the passage are anchors, the
 longest increasing run of anchors fixes the order, and the gaps between them are aligned in the
 same way.  Coverage is the share of the template's words that find a partner.
 
-Only documents with one of a template's marker words are aligned.  Any passage that reaches
-the coverage has at least one of them, so nothing is lost.  Null and empty texts match nothing;
-repeated rows are reported once each.
+Only texts with a word from some template's telling ones are aligned, as no other can match.
+Null and empty texts match nothing; repeated rows are reported once each.
 """
 
 from __future__ import annotations
@@ -23,32 +24,49 @@ from pyspark.sql import DataFrame, SparkSession
 from hopcart.llm.tables import read_table, texts
 
 COVERAGE = 0.8
-# Notices by the licence they name.
+_GNU = (("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", ("2",)),
+        ("AGPL", "Affero General", ("3",)))
+# Notices by the licence they name, the telling words in braces.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-                " General Public License as published by the Free Software Foundation, either version 3 of the License,"
-                " or (at your option) any later version."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+    *((f"Apache-{v}", f"Licensed under the {{Apache License, Version {v}}}.") for v in ("1.0", "1.1", "2.0")),
+    *((f"{name}-{float(v)}", text.format(kind, v)) for name, kind, versions in _GNU for v in versions for text in (
+        "This work is licensed under the {{GNU {} Public License, version {}}}.",
+        "Licensed under the {{GNU {} Public License, version {}}}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {} Public"
+        " License}} as published by the Free Software Foundation, either {{version {}}} of the License, or (at your option)"
+        " any later version.")),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "Licensed under the {MIT License}."),
+    ("MIT", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated"
             " documentation files, to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                     " provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("All-Rights-Reserved", "All rights reserved."),
-    ("Copyright", "Copyright (c)"),
+    # The conditions begin alike in all BSD licences; the one on names is the third clause.
+    ("BSD", "{Redistribution and use in source and binary forms}, with or without modification, are permitted"
+            " provided that the following conditions are met"),
+    ("BSD-3-Clause", "{Neither the name of} the copyright holder nor the names of its contributors may be used to endorse or"
+                     " promote products derived from this software without specific prior written permission"),
+    *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the {{Mozilla Public License, v. {v}}}.")
+      for v in ("1.1", "2.0")),
+    *((f"CC-{kind}-{v}", f"Licensed under {{CC {kind} {v}}}.") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    ("All-Rights-Reserved", "{All rights reserved}."),
+    ("Copyright", "{Copyright (c)}"),
+    ("Copyright", "{Copyright 2000}"),  # any year
+    ("Copyright", "{© 2000}"),
 )
-_WORD = re.compile(r"©|[^\W_]+(?:[.-][^\W_]+)*")
+_WORD = re.compile(r"©|\(c\)|v(?=\.?\s?\d)|[^\W_]+(?:\.[^\W_]+)*", re.IGNORECASE)
+_YEAR = re.compile(r"(?:19|20)\d\d")
+_SPELLINGS = {"(c)": "©", "licence": "license", "licenced": "licensed", "v": "version"}
 _FOUND = "doc_id bigint, license string, coverage double, begin bigint, end bigint"
 
 
 def words_of(text: str) -> list[tuple[str, int, int]]:
-    """Lower-case words with the places where they begin and end; the copyright sign counts as the c of (c)."""
-    return [(m[0].lower().replace("©", "c"), m.start(), m.end()) for m in _WORD.finditer(text)]
+    """Lower-case words with the places where they begin and end; spellings of one word, 2 and 2.0, and all years are alike."""
+    found = []
+    for m in _WORD.finditer(text):
+        word = m[0].lower()
+        word = "year" if _YEAR.fullmatch(word) else _SPELLINGS.get(word, word)
+        found.append((word.removesuffix(".0"), m.start(), m.end()))
+    return found
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -86,40 +104,66 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _markers(words: list[str], coverage: float) -> list[str]:
-    """So many of the template's words, the longest, that no passage reaches the coverage without one."""
-    return sorted(words, key=len, reverse=True)[: int((1 - coverage) * len(words) + 1e-9) + 1]
+class _Template:
+    """A notice's words, cut into its telling runs and the gaps before, between and after them."""
+
+    def __init__(self, name: str, text: str):
+        parts = [[w for w, _, _ in words_of(part)] for part in re.split(r"[{}]", text)]
+        self.name, self.gaps, self.runs = name, parts[::2], parts[1::2]
+        self.size = sum(map(len, parts))
+
+    def match(self, words: list[str], at: int, free: int) -> tuple[int, int, int] | None:
+        """(words aligned, first, last) with the first run at ``at`` and no word before ``free``; None if a run is missing."""
+        first, end = at, at + len(self.runs[0])
+        aligned = end - at
+        before = max(free, at - _reach(self.gaps[0]))
+        if pairs := align(self.gaps[0], words[before: at]):
+            aligned, first = aligned + len(pairs), before + pairs[0][1]
+        for gap, run in zip(self.gaps[1:-1], self.runs[1:], strict=True):
+            begin = next((i for i in range(end, end + _reach(gap) + 1) if words[i: i + len(run)] == run), None)
+            if begin is None:
+                return None
+            aligned += len(align(gap, words[end: begin])) + len(run)
+            end = begin + len(run)
+        if pairs := align(self.gaps[-1], words[end: end + _reach(self.gaps[-1])]):
+            aligned, end = aligned + len(pairs), end + pairs[-1][1] + 1
+        return aligned, first, end - 1
+
+
+def _reach(gap: list[str]) -> int:
+    return len(gap) + len(gap) // 4
 
 
 class LicenceMatcher:
-    """Aligns texts with a set of templates."""
+    """Aligns texts with a set of templates, each with at least one telling run in braces."""
 
     def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, coverage: float = COVERAGE):
         self.coverage = coverage
-        self.templates = [(name, [w for w, _, _ in words_of(text)]) for name, text in templates]
-        self.markers = [frozenset(_markers(words, coverage)) for _, words in self.templates]
-        self.any_marker = re.compile("|".join(map(re.escape, sorted(frozenset().union(*self.markers)))))
+        self.by_word: dict[str, list[tuple[int, _Template]]] = {}  # by the longest word of the first run, with its place
+        for template in (_Template(name, text) for name, text in templates):
+            place, word = max(enumerate(template.runs[0]), key=lambda w: (w[1] != "year", len(w[1])))
+            self.by_word.setdefault(word, []).append((place, template))
+        spelt = sorted(self.by_word.keys() | {k for k, word in _SPELLINGS.items() if word in self.by_word})
+        self.any_word = re.compile(rf"(?<![^\W_])(?:{'|'.join(map(re.escape, spelt))})")
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(licence, coverage, begin, end) of every passage; of overlapping ones the best."""
-        if not self.any_marker.search(text.lower()):
+        """(licence, coverage, begin, end) of every passage; of overlapping ones the one with most words aligned."""
+        if not self.any_word.search(text.lower()):
             return []
         found, spans = [], words_of(text)
         words = [w for w, _, _ in spans]
-        for (name, template), markers in zip(self.templates, self.markers, strict=True):
-            reach, done = len(template) + len(template) // 4, -1
-            for at in (i for i, w in enumerate(words) if w in markers):
-                if at <= done:
+        done: dict[int, int] = {}
+        for i, word in enumerate(words):
+            for place, template in self.by_word.get(word, ()):
+                at, free = i - place, done.get(id(template), 0)
+                if at < free or words[at: at + len(template.runs[0])] != template.runs[0]:
                     continue
-                first = max(done + 1, at - reach)
-                pairs = align(template, words[first: at + reach])
-                if len(pairs) >= self.coverage * len(template):
-                    begin, end = first + pairs[0][1], first + pairs[-1][1]
-                    if end - begin < 2 * len(template):
-                        found.append((len(pairs) / len(template), len(pairs), name, begin, end))
-                        done = end
+                hit = template.match(words, at, free)
+                if hit and hit[0] >= self.coverage * template.size:
+                    found.append((hit[0], hit[0] / template.size, template.name, *hit[1:]))
+                    done[id(template)] = hit[2] + 1
         kept = []
-        for share, _, name, begin, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+        for _, share, name, begin, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
             if all(end < b or begin > e for _, _, b, e in kept):
                 kept.append((name, share, begin, end))
         return sorted(((n, s, spans[b][1], spans[e][2]) for n, s, b, e in kept), key=lambda f: f[2])

@@ -163,3 +163,20 @@ def test_reserved_rights_and_copyright_notices():
     find = license_scan.LicenceMatcher().find
     assert [f[0] for f in find("Copyright © 2020 Some Press. ALL RIGHTS\nRESERVED")] == ["Copyright", "All-Rights-Reserved"]
     assert find("All the rights of copyright holders") == []
+
+
+@pytest.mark.parametrize("text, names", [
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 7.", []),
+    ("Licensed under CC BY-ND 4.0. Licensed under CC BY 4.0.", ["CC-BY-ND-4.0", "CC-BY-4.0"]),
+    ("Licensed under CC BY-NC-SA 3.0.", ["CC-BY-NC-SA-3.0"]),
+    ("Licensed under the Apache Licence v2", ["Apache-2.0"]),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+     " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later"
+     " version.", ["GPL-2.0"]),
+    ("Copyright 2019 A. Writer, © 2021 B. Writer", ["Copyright", "Copyright"]),
+])
+def test_licences_are_told_apart(text, names):
+    assert [f[0] for f in license_scan.LicenceMatcher().find(text)] == names
