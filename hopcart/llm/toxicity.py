@@ -3,12 +3,13 @@
 Texts are folded first: lower case, look-alike letters of other scripts and digits used
 as letters become the letters they stand for, punctuation becomes a space.  One
 Aho-Corasick automaton then finds every lexicon stem at the start of a word and every
-exception phrase, inside which stems do not count.  The weights found are summed, each
-stem at most three times, and damped by the text's length.
+exception phrase, inside which stems do not count.  The weights found are summed, one stem
+a word and each stem at most three times, and damped by the text's length.
 
 The lexicon joins a short general list with stems learned from a bounded sample of
-labelled documents: word beginnings that tell toxic documents from others, chosen one by
-one as long as they explain toxic documents that no earlier stem explains.
+labelled documents: every word that tells toxic documents from others, and word beginnings
+chosen one by one as long as they explain toxic documents that no earlier stem explains.
+A stem seen in few toxic documents weighs so little that it takes several to flag a text.
 
 Null and empty texts score 0.  Rows are scored one by one, so repeated rows and repeated
 or null doc_ids each keep their own score; without labels the general list is used alone.
@@ -39,6 +40,7 @@ GENERAL_STEMS = ("idiot", "moron", "stupid", "imbecile", "dumbass", "loser", "pa
 EXCEPTIONS = ("trash can", "trash bag", "trash collection", "clown fish", "clownfish", "rodeo clown", "idiot proof",
               "pond scum", "soap scum")
 _SHORTEST, _LONGEST = 3, 12  # letters of a learned stem
+_CAUTION = 0.9  # taken off the log odds that a document with the stem is toxic
 
 # Letters of other scripts that look like Latin ones, and digits and signs used as letters.
 _LOOK_ALIKES = dict(zip("аеорсухіјѕԁһӏɡαεοριτυνκ", "aeopcyxijsdhlgaeopituvk", strict=True))
@@ -61,11 +63,25 @@ def fold_text(text: str) -> str:
     return f" {text.lower().translate(_FOLDING)} "
 
 
+def _without_copies(documents: Iterable[frozenset[str]]) -> list[frozenset[str]]:
+    """One of each group of near copies, whose chance words would else look telling; short texts all stay."""
+    kept, by_word = [], {}
+    for words in documents:
+        longest = heapq.nlargest(5, words, key=lambda w: (len(w), w)) if len(words) >= 20 else ()
+        if any(len(words & other) >= 0.7 * len(words | other) for w in longest for other in by_word.get(w, ())):
+            continue
+        kept.append(words)
+        for w in longest:
+            by_word.setdefault(w, []).append(words)
+    return kept
+
+
 def learn_stems(documents: Iterable[tuple[str, int]]) -> dict[str, float]:
     """Stems with their weights from (text, 1 if toxic else 0)."""
     toxic, others = [], []
     for text, label in documents:
         (toxic if label else others).append(frozenset(w[:_LONGEST] for w in fold_text(text).split()))
+    toxic = _without_copies(toxic)
     least = max(2, len(toxic) // 200)
 
     def stems(words: frozenset[str]) -> set[str]:
@@ -76,16 +92,22 @@ def learn_stems(documents: Iterable[tuple[str, int]]) -> dict[str, float]:
     in_others = Counter(s for words in others for s in stems(words) if s in in_toxic)
 
     def weight(stem: str) -> float:
+        return math.log((in_toxic[stem] + 0.5) / (in_others[stem] + 1)) - _CAUTION
+
+    def contrast(stem: str) -> float:
         return math.log((in_toxic[stem] + 0.5) / (len(toxic) + 1)) - math.log(
             (in_others[stem] + 0.5) / (len(others) + 1))
 
-    holders: dict[str, set[int]] = {s: set() for s in in_toxic if in_toxic[s] >= 4 * in_others[s] and weight(s) > 2}
+    holders: dict[str, set[int]] = {s: set() for s in in_toxic
+                                    if in_toxic[s] >= 4 * in_others[s] and contrast(s) > 2 and weight(s) > 0}
     for i, doc in enumerate(found):
         for s in doc & holders.keys():
             holders[s].add(i)
-    queue = [(in_others[s] - len(held), -len(s), s) for s, held in holders.items()]
+    whole = Counter(w for words in toxic for w in words)
+    chosen = {s: weight(s) for s in holders if whole[s] >= max(3, least, 6 * in_others[s])}
+    explained = set().union(*(holders[s] for s in chosen))
+    queue = [(in_others[s] - len(held - explained), -len(s), s) for s, held in holders.items() if s not in chosen]
     heapq.heapify(queue)
-    chosen, explained = {}, set()
     while queue:
         _, size, stem = heapq.heappop(queue)
         gain = len(holders[stem] - explained) - in_others[stem]
@@ -110,7 +132,7 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
     """The general list and the stems learned from at most ``rows`` documents whose ``toxic`` label is known."""
     sample = labelled_sample(documents, labels, "toxic", rows).repartition(1)
     learned = {r["stem"]: r["weight"] for r in sample.mapInArrow(_learn, "stem string, weight double").collect()}
-    return dict.fromkeys(GENERAL_STEMS, GENERAL_WEIGHT) | learned
+    return learned | {s: max(GENERAL_WEIGHT, learned.get(s, 0.0)) for s in GENERAL_STEMS}
 
 
 def build_matcher(lexicon: dict[str, float], exceptions: Iterable[str] = EXCEPTIONS) -> ahocorasick.Automaton:
@@ -134,8 +156,9 @@ def score_text(text: str, matcher: ahocorasick.Automaton) -> float:
             stems.append((end - len(what), end, what, weight))
     if not stems:
         return 0.0
-    counted = Counter((what, weight) for begin, end, what, weight in stems
-                      if not excused or not any(a <= begin and end <= b for a, b in excused))
+    heaviest = {begin: (what, weight) for begin, end, what, weight in sorted(stems, key=lambda s: s[3])
+                if not excused or not any(a <= begin and end <= b for a, b in excused)}
+    counted = Counter(heaviest.values())
     total = sum(weight * (1 + 0.2 * (min(n, 3) - 1)) for (_, weight), n in counted.items())
     strength = total / (1 + 0.15 * math.log10(1 + len(text) / 1000))
     return strength / (strength + 1.5)

@@ -50,6 +50,14 @@ def test_stems_are_learned_from_labels():
     assert set(found) == {"grumphel"}
 
 
+def test_stems_count_though_others_explain_their_documents():
+    toxic = ["grumphel" + " snarvick" * (i < 20) + " quobbet" * (i < 3) + " drimmow" * (i < 3) for i in range(60)]
+    matcher = toxicity.build_matcher(toxicity.learn_stems([(t, 1) for t in toxic] + [("plain words", 0)] * 240))
+    flagged = [toxicity.score_text(t, matcher) >= toxicity.THRESHOLD
+               for t in ("a snarvick", "a quobbet", "a quobbet and drimmow", "plain words")]
+    assert flagged == [True, False, True, False]
+
+
 def test_odd_rows_are_scored(spark, odd_documents, no_labels):
     lexicon = toxicity.fit_lexicon(odd_documents, no_labels)
     assert lexicon == dict.fromkeys(toxicity.GENERAL_STEMS, toxicity.GENERAL_WEIGHT)
