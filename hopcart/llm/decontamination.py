@@ -3,8 +3,8 @@
 Documents and items are compared as sequences of words without case or punctuation.  Runs of
 five words that an item and a document share are the seeds.  Each pair with a seed is tiled
 greedily: the longest match not yet covered is marked, again and again, until no match of
-five words is left, growing seeds by running hashes.  An item whose words are tiled to at
-least the threshold is in the document.
+five words is left.  Matches are found by merging neighbouring seeds.  An item whose words are
+tiled to at least the threshold is in the document.
 
 The items' seeds are sent to every task in blocks of bounded size, and each block is held
 against all documents, so documents are never shuffled.  Items of fewer than five words
