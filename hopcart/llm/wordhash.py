@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _byte_codes(lower: bool, punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
+def _byte_codes(lower: bool, punctuation: bool, controls: bool) -> tuple[np.ndarray, np.ndarray]:
     codes = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.int64).astype(np.uint64)
     codes = codes * np.uint64(2) + np.uint64(1)
     if lower:
@@ -41,6 +41,8 @@ def _byte_codes(lower: bool, punctuation: bool) -> tuple[np.ndarray, np.ndarray]
     in_word[[9, 10, 11, 12, 13, 32]] = False
     if not punctuation:
         in_word[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = False
+    if not controls:
+        in_word[[*range(32), 127]] = False
     return codes, in_word
 
 
@@ -61,11 +63,13 @@ def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def hash_words(column: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def hash_words(column: pa.Array, lower: bool = False, punctuation: bool = True,
+               controls: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slices (first row, row after the last, hash of every word, its row counted from the first).
 
     Null texts have no words.  ``lower`` folds A-Z to a-z; without
-    ``punctuation`` ASCII punctuation parts words as white space does.
+    ``punctuation`` or ``controls`` the punctuation or control characters of ASCII
+    part words as white space does.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -74,7 +78,7 @@ def hash_words(column: pa.Array, lower: bool = False, punctuation: bool = True)
     offsets = np.frombuffer(column.buffers()[1], kind)[column.offset: column.offset + len(column) + 1].astype(np.int64)
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    codes, in_word = _byte_codes(lower, punctuation)
+    codes, in_word = _byte_codes(lower, punctuation, controls)
     for first, last in _slices(offsets):
         text = data[offsets[first]: offsets[last]]
         n = len(text)
