@@ -102,6 +102,61 @@ def landmark_hops(links: DataFrame, landmarks: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).select("id", "landmark", F.col("hops").cast("int"))
 
 
+def route_counts(links: DataFrame, landmarks: DataFrame) -> list[DataFrame]:
+    """Per hop count from 0 on, the vertices at that distance from each landmark with the number of
+    shortest routes between them: (id, landmark, routes).
+
+    The same search as ``landmark_hops``; the routes of a vertex are those of all its neighbours one
+    level nearer, which the aggregation of each round adds up.
+    """
+    checkpoint_root(links.sparkSession)
+    adjacency = links.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    levels = [_cut(landmarks.select("id", F.col("id").alias("landmark"), F.lit(1.0).alias("routes")).distinct())]
+    while True:
+        reached = (levels[-1].join(adjacency, levels[-1]["id"] == adjacency["src"])
+                   .select(F.col("dst").alias("id"), "landmark", "routes", F.lit(False).alias("seen")))
+        known = [level.select("id", "landmark", F.lit(0.0).alias("routes"), F.lit(True).alias("seen"))
+                 for level in levels[-2:]]
+        step = _cut(reduce(DataFrame.unionByName, known, reached).groupBy("id", "landmark").agg(
+            F.sum("routes").alias("routes"), F.max("seen").alias("seen")).where(~F.col("seen")).drop("seen"))
+        if step.isEmpty():
+            break
+        levels.append(step)
+    adjacency.unpersist()
+    return levels
+
+
+def link_load(links: DataFrame, trips: DataFrame, amounts: list[str]) -> DataFrame:
+    """What crosses each link when every trip takes all of its shortest routes in equal shares.
+
+    ``trips`` has one row per (id, landmark) with the ``amounts`` that travel between the two; amounts
+    must not be null.  Returns (src, dst) with src < dst and the sum of each amount.  Trips without a
+    route, or within one vertex, cross nothing.
+
+    Starting with the farthest vertices, what arrives at a vertex is passed to its neighbours one
+    level nearer to the landmark, in proportion to the routes that lead through each of them.
+    """
+    levels = route_counts(links, trips.select(F.col("landmark").alias("id")).distinct())
+    adjacency = links.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    carried, crossed = None, []
+    for nearer, level in zip(levels[-2::-1], levels[:0:-1]):
+        here = trips.join(level.select("id", "landmark"), ["id", "landmark"], "left_semi").select("id", "landmark", *amounts)
+        if carried is not None:
+            here = here.unionByName(carried)
+        here = here.groupBy("id", "landmark").agg(*[F.sum(a).alias(a) for a in amounts]).join(level, ["id", "landmark"])
+        through = nearer.select(F.col("id").alias("dst"), "landmark", F.col("routes").alias("own"))
+        step = _cut(here.join(adjacency, here["id"] == adjacency["src"]).join(through, ["dst", "landmark"]).select(
+            "src", "dst", "landmark", *[(F.col(a) * F.col("own") / F.col("routes")).alias(a) for a in amounts]))
+        crossed.append(step)
+        carried = step.select(F.col("dst").alias("id"), "landmark", *amounts)
+    adjacency.unpersist()
+    if not crossed:
+        return links.select("src", "dst", *[F.lit(0.0).alias(a) for a in amounts]).limit(0)
+    return reduce(DataFrame.unionByName, crossed).groupBy(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
+        *[F.sum(a).alias(a) for a in amounts])
+
+
 def hop_table(neighborhood: DataFrame, neighbors: DataFrame, store: DataFrame) -> DataFrame:
     """landmark_hops over the delivery graph with the store neighborhoods as landmarks."""
     return landmark_hops(known_links(neighborhood, neighbors), store_landmarks(store, neighborhood))

@@ -57,7 +57,14 @@ QUEUE_SCHEMAS: dict[str, T.StructType] = {
     "decision": _struct(("seq", L), ("order_id", S), ("state", S), ("decided_at", T.TimestampNTZType())),
 }
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {**ENTITY_SCHEMAS, **QUEUE_SCHEMAS}
+# Dated changes to delivery fees and to the links between neighborhoods.
+CHANGE_SCHEMAS: dict[str, T.StructType] = {
+    "fee_change": _struct(("seq", L), ("id_store", S), ("valid_from", T.DateType()), ("weight_fee", D)),
+    "link_change": _struct(("seq", L), ("neighborhood1_id", S), ("neighborhood2_id", S),
+                           ("valid_from", T.DateType()), ("is_open", T.BooleanType())),
+}
+
+TABLE_SCHEMAS: dict[str, T.StructType] = {**ENTITY_SCHEMAS, **QUEUE_SCHEMAS, **CHANGE_SCHEMAS}
 
 # Typed order, as decoded from a message body.
 ORDER_FIELDS = ("id", "date", "id_user", "id_store", "id_product", "quantity", "state", "price")
