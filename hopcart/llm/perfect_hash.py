@@ -2,7 +2,8 @@
 
 Keys that fall alone into a slot of a level's bit array stay there; the others go on to
 the next, smaller level.  A key's position is the number of set bits before its own, so
-n keys take the positions 0 to n-1 and a lookup reads a bounded number of bits.
+n keys take the positions 0 to n-1.  Every 64 bits are stored with the number of set bits
+before them, so a lookup reads one such word per level, however many keys there are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import numpy as np
 from hopcart.llm.wordhash import mix
 
 _ROOM = 1.6  # bits per key of a level
+_WORD = np.dtype([("bits", "<u8"), ("before", "<u4")])
 
 
 def _slots(hashed: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -19,8 +21,10 @@ def _slots(hashed: np.ndarray, level: int, size: int) -> np.ndarray:
 
 
 def build(keys: np.ndarray) -> tuple[list[int], bytes]:
-    """Level sizes in bits and the packed bits, for distinct 64-bit ``keys``."""
+    """Level sizes in bits and the words of all levels, for distinct 64-bit ``keys``."""
     left, sizes, bits = mix(keys.astype(np.uint64)), [], []
+    if not len(left):
+        return [], b""
     while len(left):
         size = max(int(len(left) * _ROOM), 2)
         slots = _slots(left, len(sizes), size)
@@ -28,19 +32,25 @@ def build(keys: np.ndarray) -> tuple[list[int], bytes]:
         sizes.append(size)
         bits.append(alone)
         left = left[~alone[slots]]
-    return sizes, np.packbits(np.concatenate(bits)).tobytes() if bits else b""
+    flags = np.concatenate([*bits, np.zeros(-sum(sizes) % 64, bool)])
+    words = np.zeros(len(flags) // 64, _WORD)
+    words["bits"] = np.packbits(flags, bitorder="little").view("<u8")
+    counts = np.bitwise_count(words["bits"])
+    words["before"] = np.cumsum(counts, dtype=np.int64) - counts
+    return sizes, words.tobytes()
 
 
-def find(keys: np.ndarray, sizes: list[int], bits: bytes) -> np.ndarray:
+def find(keys: np.ndarray, sizes: list[int], words: bytes) -> np.ndarray:
     """Position of each key; -1, or the position of some other key, for keys outside the set."""
-    flags = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
-    ranks = np.cumsum(flags)
+    words = np.frombuffer(words, _WORD)
     found = np.full(len(keys), -1, np.int64)
     hashed, open_, start = mix(keys.astype(np.uint64)), np.arange(len(keys)), 0
     for level, size in enumerate(sizes):
         at = start + _slots(hashed[open_], level, size)
-        hit = flags[at]
-        found[open_[hit]] = ranks[at[hit]] - 1
+        word, bit = words[at >> 6], (at & 63).astype(np.uint64)
+        hit = (word["bits"] >> bit & np.uint64(1)).astype(bool)
+        lower = word["bits"] & ((np.uint64(1) << bit) - np.uint64(1))
+        found[open_[hit]] = (word["before"] + np.bitwise_count(lower))[hit]
         open_, start = open_[~hit], start + size
     return found
 
