@@ -13,7 +13,7 @@ from hopcart.operators.graph import hop_table, known_links, link_load
 from hopcart.operators.resolve import lookup_orders, stores_by_id
 from hopcart.operators.settlement import stock_movements
 from hopcart.plans.quoting import attach_hops, priced
-from hopcart.plans.settling import merge_stock, settled_decisions
+from hopcart.plans.settling import merge_stock, separate_folder, settled_decisions
 from hopcart.schemas import FULFILLED, INSUFFICIENT, NO_STOCK_ROW, STOCK_KEY
 from hopcart.session import written
 from hopcart.sources.messages import first_deliveries
@@ -99,8 +99,7 @@ def reroute_unfilled_orders(spark: SparkSession, root: str, out: str | None = No
     With ``out``, the stock table there gets what is left after rerouting; it must be another folder
     than the one that holds the opening stock, so that a repeated run writes the same quantities.
     """
-    if out is not None and out.rstrip("/") == root.rstrip("/"):
-        raise ValueError("out must not be the folder that holds the opening stock")
+    separate_folder(root, out)
     t = Tables(spark, root)
     orders = _orders(t)
     settled = written(settled_decisions(t, orders).where(F.col("outcome").isin(FULFILLED, INSUFFICIENT, NO_STOCK_ROW)),

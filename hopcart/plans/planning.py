@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from hopcart.operators.graph import hop_table, known_links, vertex_ids
 from hopcart.operators.resolve import users_by_id
 from hopcart.operators.settlement import stock_movements
-from hopcart.plans.settling import merge_stock, settled_decisions
+from hopcart.plans.settling import merge_stock, separate_folder, settled_decisions
 from hopcart.schemas import FULFILLED, INSUFFICIENT, SKIPPED, STOCK_KEY
 from hopcart.session import written
 from hopcart.sources.messages import first_deliveries
@@ -47,8 +47,7 @@ def daily_stock_update(spark: SparkSession, root: str, out: str | None = None) -
     rows stay.  Days are always settled from the opening stock in ``root``, so a repeated run
     writes the same quantities; for that, ``out`` must be another folder.
     """
-    if out is not None and out.rstrip("/") == root.rstrip("/"):
-        raise ValueError("out must not be the folder that holds the opening stock")
+    separate_folder(root, out)
     t = Tables(spark, root)
     attempts = settled_decisions(t).where(F.col("outcome").isin(FULFILLED, INSUFFICIENT))
     fulfilled = F.col("outcome") == FULFILLED

@@ -15,6 +15,7 @@ from hopcart.functions.pricing import base_price, delivery_fee, hops_or_infinity
 from hopcart.operators.graph import LANDMARK_HOPS_SQL, hop_table
 from hopcart.operators.resolve import lookup_orders
 from hopcart.schemas import PENDING
+from hopcart.session import written
 from hopcart.sources.messages import DECODED_MESSAGES_SQL, decoded_messages, encode_orders, valid_messages
 from hopcart.sources.tables import Tables
 
@@ -60,11 +61,11 @@ def quote_orders(spark: SparkSession, root: str, out: str | None = None) -> Data
     t = Tables(spark, root)
     if out is None:
         return quotes(t).select(*QUOTE_COLUMNS)
-    decoded = decoded_messages(t.order_message)
+    decoded = written(decoded_messages(t.order_message), "decoded-messages")  # three outputs read it
     decoded.where(F.col("corrupt").isNotNull()).select("seq", "received_at", "corrupt") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = decoded.where(F.col("corrupt").isNull()).drop("corrupt")
-    resolved = resolved_messages(t, valid)
+    resolved = written(resolved_messages(t, valid), "resolved-messages")
     resolved.where(F.col("reason").isNotNull()).select(*UNRESOLVED_COLUMNS) \
         .write.mode("overwrite").parquet(f"{out}/unresolved")
     hops = hop_table(t.neighborhood, t.neighbors, t.store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopcart.operators.settlement import SETTLED_COLUMNS, SETTLED_SQL, settle, stock_movements
 from hopcart.schemas import APPROVED, DECLINED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, PENDING, STOCK_KEY, TABLE_SCHEMAS
-from hopcart.session import folder_exists, written
+from hopcart.session import folder_exists, replace_table, written
 from hopcart.sources.messages import DECODED_MESSAGES_SQL, first_deliveries, valid_messages
 from hopcart.sources.tables import Tables, table_path
 
@@ -35,8 +35,9 @@ def settle_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     order, taking the full quantity or cancelling.
 
     With ``out``, writes the settled decisions (``settled``) and the closing stock
-    (``stock.parquet``) there, replacing earlier output.
+    (``stock.parquet``) there, replacing earlier output.  ``out`` must be another folder than ``root``.
     """
+    separate_folder(root, out)
     t = Tables(spark, root)
     settled = settled_decisions(t).select(*SETTLED_COLUMNS)
     if out is None:
@@ -55,18 +56,24 @@ def merge_stock(changed: DataFrame, opening: DataFrame, out: str) -> None:
     stored = spark.read.schema(TABLE_SCHEMAS["stock"]).parquet(path) if folder_exists(spark, path) else opening
     merged = changed.select(*STOCK_KEY, "quantity").unionByName(
         stored.select(*STOCK_KEY, "quantity").join(changed, list(STOCK_KEY), "left_anti"))
-    written(merged, "merged-stock").write.mode("overwrite").parquet(path)
+    replace_table(merged, path)
+
+
+def separate_folder(root: str, out: str | None) -> None:
+    """Refuse to replace the opening stock: from the closing one, a second run would settle everything again."""
+    if out is not None and out.rstrip("/") == root.rstrip("/"):
+        raise ValueError("out must not be the folder that holds the opening stock")
 
 
 def closing_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stock per product and store after every approved decision has settled, with the
     counts that explain the change.  With ``out``, merges the closing quantities by
     (id_product, id_store) into the stock table there; rows of other pairs stay as they are.
-    ``out`` may be the folder the tables are read from."""
+    ``out`` must be another folder than ``root``, so that a repeated run writes the same table."""
+    separate_folder(root, out)
     t = Tables(spark, root)
     closing = stock_movements(settled_decisions(t), t.stock)
     if out is not None:
-        # written elsewhere first: the stored table is read until the merge is complete
         closing = written(closing, "closing-stock")
         merge_stock(closing, t.stock, out)
     return closing

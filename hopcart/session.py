@@ -50,3 +50,19 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever store the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Put ``df``, which may read from ``path``, in the place of the table there.
+
+    The new version is written beside the table in full before two renames switch to it, so a run that
+    stops earlier leaves the stored table as it was.  The version before stays under its own name.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}-new-{mark}")
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    store = jvm_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(jvm_path(path)):
+        store.rename(jvm_path(path), jvm_path(f"{path}-before-{mark}"))
+    if not store.rename(jvm_path(f"{path}-new-{mark}"), jvm_path(path)):
+        raise OSError(f"could not put {path}-new-{mark} in its place")

@@ -85,9 +85,12 @@ def distinct_messages(order_message: DataFrame) -> DataFrame:
 
 
 def decoded_messages(order_message: DataFrame) -> DataFrame:
-    """Every distinct message, decoded: seq, received_at, the order columns and corrupt."""
-    decoded = decode_orders(distinct_messages(order_message))
-    return decoded.select("seq", "received_at", *ORDER_COLUMNS, "corrupt")
+    """Every distinct message, decoded: seq, received_at, the order columns and corrupt.
+
+    Bodies are decoded where they are read, so that only typed columns are shuffled to drop copies.
+    """
+    decoded = decode_orders(order_message).select("seq", "received_at", *ORDER_COLUMNS, "corrupt")
+    return distinct_messages(decoded)
 
 
 def valid_messages(order_message: DataFrame) -> DataFrame:

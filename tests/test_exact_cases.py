@@ -9,10 +9,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopcart.functions.clock import seconds_between, window_start
 from hopcart.plans import reports, settling
 from hopcart.schemas import TABLE_SCHEMAS
+from hopcart.session import replace_table
 from hopcart.sources.messages import decode_orders, encode_orders
 from hopcart.streaming.monitoring import windowed_store_orders_stream
 from hopcart.streaming.quoting import quote_stream
@@ -99,7 +101,21 @@ def test_closing_stock_merges_into_the_stored_table(spark, market, tmp_path):
         assert settling.closing_stock(spark, market, out=out).count() == 2
         stored = {tuple(r) for r in spark.read.parquet(f"{out}/stock.parquet").collect()}
         assert stored == {("x", "y", 1), ("p", "s", 3), ("other", "s", 7)}
-    assert settling.closing_stock(spark, market, out=market).count() == 2  # beside the tables it reads
+    with pytest.raises(ValueError, match="opening stock"):
+        settling.closing_stock(spark, market, out=market)
+    assert {tuple(r) for r in spark.read.parquet(f"{market}/stock.parquet").collect()} == {("p", "s", 5), ("other", "s", 7)}
+
+
+def test_a_run_that_stops_early_leaves_the_stored_table(spark, tmp_path):
+    path = str(tmp_path / "stock.parquet")
+    stock = spark.createDataFrame([("p", "s", 5)], TABLE_SCHEMAS["stock"])
+    replace_table(stock, path)
+    broken = spark.read.parquet(path).select("id_product", "id_store", F.raise_error(F.lit("stopped")).alias("quantity"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("p", "s", 5)]
+    replace_table(spark.read.parquet(path).withColumn("quantity", F.lit(4)), path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("p", "s", 4)]
 
 
 def test_lifecycle_writes_its_quarantine(spark, market, tmp_path):

@@ -13,8 +13,8 @@ import tempfile
 
 import pytest
 
-from hopcart.plans import graphs, intake, quoting
-from hopcart.schemas import TABLE_SCHEMAS
+from hopcart.plans import audits, graphs, intake, quoting, settling
+from hopcart.schemas import ENTITY_SCHEMAS, TABLE_SCHEMAS
 from hopcart.sources.messages import decode_orders, encode_orders
 
 
@@ -54,7 +54,11 @@ def hand_tables(spark):
             (9, at, _body("q9", "10001", "010", 1, date="02/03/2026 10:00")),  # other date format
             (10, at, _body("q1", "10001", "010", 3)),         # redelivery under a new seq
         ],
-        "decision": [],
+        "decision": [
+            (1, "q1", "Aprovado", at), (2, "q1", "Reprovado", at + dt.timedelta(seconds=9)),  # the first answer counts
+            (4, "q2", "Aprovado", at + dt.timedelta(seconds=5)), (3, "q2", "Reprovado", at + dt.timedelta(seconds=5)),
+            (5, "q3", "aprovado", at), (6, "unknown", "Aprovado", at),
+        ],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
@@ -73,6 +77,40 @@ def test_quotes(spark, hand_tables):
     assert all(r.state == "Pendente" for r in got.values())
 
 
+def test_enriched_orders(spark, hand_tables):
+    found = {tuple(r) for r in quoting.enrich_orders(spark, hand_tables).collect()}
+    goods = ("2000001", 100.0, 2.0)
+
+    def row(seq, order, user, store, quantity, home, shop, fee):
+        return seq, order, user, store, goods[0], quantity, home, shop, *goods[1:], fee
+
+    assert found == {
+        row(1, "q1", "10001", "010", 3, "001", "003", 1.5), row(2, "q2", "10002", "011", 2, "004", "001", 0.5),
+        row(3, "q3", "10004", "010", 1, "003", "003", 1.5), row(4, "q4", "10003", "010", 1, "005", "003", 1.5),
+        row(5, "q5", "10003", "010", 0, "005", "003", 1.5), row(10, "q1", "10001", "010", 3, "001", "003", 1.5)}
+
+
+def test_first_answers_move_quotes(spark, hand_tables):
+    found = {r["seq"]: (r["id"], r["state"], r["decided_at"]) for r in settling.apply_decisions(spark, hand_tables).collect()}
+    at = dt.datetime(2026, 3, 2, 10, 0, 5)
+    assert found == {
+        1: ("q1", "Aprovado", at), 10: ("q1", "Aprovado", at),
+        2: ("q2", "Reprovado", at + dt.timedelta(seconds=5)),  # both at once: the smaller seq is first
+        3: ("q3", "Pendente", at),  # another spelling is no answer
+        4: ("q4", "Pendente", None), 5: ("q5", "Pendente", None)}
+
+
+def test_entity_tables_are_stored_as_read(spark, hand_tables):
+    out = tempfile.mkdtemp(prefix="hopcart-hand-tables-")
+    for _ in range(2):
+        report = {r["entity"]: tuple(r)[1:] for r in audits.load_entity_tables(spark, hand_tables, out).collect()}
+    assert report["users"] == (4, 4, 0) and report["stock"] == (1, 1, 0)
+    for name in ENTITY_SCHEMAS:
+        stored, raw = (spark.read.parquet(f"{folder}/{name}.parquet") for folder in (out, hand_tables))
+        assert stored.schema == ENTITY_SCHEMAS[name]
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, raw.collect()))
+
+
 def test_unresolved_and_quarantine(spark, hand_tables):
     unresolved = {r.seq: r.reason for r in quoting.unresolved_orders(spark, hand_tables).collect()}
     assert unresolved == {6: "user"}
