@@ -12,9 +12,12 @@ matrix with itself, cut down before it is computed:
    many columns a row shares with each hub.  A row stays with its strongest hubs and drops the
    rest as long as less than half of the number that similar rows must share is lost, so two
    similar rows always meet at one hub.  Rows that are like no other drop out here.
-4. The rows of a hub are multiplied in full, block by block, accumulating overlap counts.
-   Pairs below the bound for their sizes are discarded, and a block returns only as many links
-   as connect its rows, however many pairs it finds.
+4. The rows of a hub are multiplied in full, accumulating overlap counts.  Pairs below the bound
+   for their sizes are discarded, and a block returns only as many links as connect its rows,
+   however many pairs it finds.
+5. A hub with many rows is first compared with one of them.  The rows like that one are connected
+   already, so only the others are multiplied with all rows, block by block.  A large group of near
+   copies thus costs about as much as it has rows.
 
 Every step splits by hash into blocks sized from the data, and a hub's rows into blocks of
 fixed size.  No bound on partners or candidates exists anywhere.
@@ -31,7 +34,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopcart.llm.tables import materialise, read_table, texts
@@ -40,6 +43,7 @@ from hopcart.operators.graph import connected_components
 
 BLOCK_ENTRIES = 1_500_000  # matrix entries multiplied in a task at a time
 BLOCK_ROWS = 256  # rows of a hub multiplied with as many others
+BROADCAST_IDS = 5_000_000  # doc_ids sent to every task to leave out texts that nothing asks for
 DENSE_CELLS = 4_000_000  # cells of a dense stripe of a block
 FREQUENT_SHARE = 5e-4  # of all documents: shingles ordered last
 _ENTRY = np.dtype([("column", "<u8"), ("row", "<u8"), ("size", "<u4")])
@@ -267,22 +271,57 @@ def _links(documents: DataFrame, described: DataFrame) -> DataFrame:
         .groupBy("block").applyInArrow(_partial_products(blocks), packed)
         .groupBy("block").applyInArrow(_choose_hubs, "row bigint, hub bigint"), "near-duplicates-hubs")
     # hubs that kept a single row have nothing to compare
-    sizes = hubs.groupBy("hub").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    parts = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    sizes = hubs.groupBy("hub").agg(F.count(F.lit(1)).alias("rows"), F.min("row").alias("centre")).where("rows > 1")
     asked = materialise(
-        hubs.join(sizes, "hub").groupBy("row").agg(F.collect_list(F.struct("hub", parts.alias("parts"))).alias("hubs"))
+        hubs.join(sizes, "hub").groupBy("row").agg(F.collect_list(F.struct("hub", "rows", "centre")).alias("hubs"))
         .join(described.where("doc_id is not null").groupBy("row").agg(F.min("doc_id").alias("doc_id")), "row"),
         "near-duplicates-rows")
-    sets = documents.join(asked, "doc_id").select("row", "hubs", "text").mapInArrow(
-        _shingle_sets, "row bigint, hubs array<struct<hub:bigint,parts:int>>, shingles binary")
-    # a row meets every block of its hub: in pairs (first, second) of blocks, first <= second
-    placed = sets.select("row", "shingles", F.explode("hubs").alias("h")).select(
-        "row", "shingles", "h.hub", F.pmod(F.xxhash64("row"), F.col("h.parts")).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("h.parts") - 1)).alias("other"))
-    paired = placed.select("row", "shingles", "hub", F.least("own", "other").alias("first"),
-                           F.greatest("own", "other").alias("second"))
+    if asked.count() <= BROADCAST_IDS:  # beyond, all texts are shuffled to their ids
+        documents = documents.join(F.broadcast(asked.select("doc_id")), "doc_id", "left_semi")
+    sets = materialise(documents.join(asked, "doc_id").select("row", "hubs", "text").mapInArrow(
+        _shingle_sets, f"row bigint, hubs {asked.schema['hubs'].dataType.simpleString()}, shingles binary"),
+        "near-duplicates-sets")
+    members = sets.select("row", "shingles", F.explode("hubs").alias("h")).select("row", "shingles", "h.*")
+    small = members.where(F.col("rows") <= BLOCK_ROWS).select(
+        "row", "shingles", "hub", F.lit(0).alias("first"), F.lit(0).alias("second"))
+    near, cells = _around_centres(members.where(F.col("rows") > BLOCK_ROWS), sets)
     share = F.pmod(F.xxhash64("hub", "first", "second"), F.lit(4 * blocks))
-    return paired.groupBy(share.alias("share")).applyInArrow(_multiply_hubs, "src bigint, dst bigint")
+    return small.unionByName(cells).groupBy(share.alias("share")).applyInArrow(
+        _multiply_hubs, "src bigint, dst bigint").unionByName(near)
+
+
+def _like_centre(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each row is similar to the centre of its hub."""
+    for batch in batches:
+        like = []
+        for own, centre in zip(batch.column("shingles"), batch.column("centre_shingles"), strict=True):
+            a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (own, centre))
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            like.append(100 * shared >= 75 * (len(a) + len(b) - shared))
+        names = ["hub", "row", "rows", "centre", "shingles"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(like, pa.bool_())], [*names, "like"])
+
+
+def _around_centres(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links of large hubs' rows to the hub's centre, and the cells in which the other rows meet all rows."""
+    centres = sets.join(members.select(F.col("centre").alias("row")).distinct(), "row", "left_semi").select(
+        F.col("row").alias("centre"), F.col("shingles").alias("centre_shingles"))
+    compared = materialise(members.join(centres, "centre").mapInArrow(
+        _like_centre, "hub bigint, row bigint, rows bigint, centre bigint, shingles binary, like boolean"),
+        "near-duplicates-centres")
+    near = compared.where("like and row <> centre").select(F.col("row").alias("src"), F.col("centre").alias("dst"))
+    others = compared.where("not like").groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("height"))
+    placed = compared.join(others, "hub").withColumn("width", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int"))
+
+    def along(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("row"), F.col(parts)).cast("int")
+
+    cells = placed.select("row", "shingles", "hub", along("height").alias("first"), own("width").alias("second")).unionByName(
+        placed.where("not like").select("row", "shingles", "hub", own("height").alias("first"), along("width").alias("second")))
+    return near, cells
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:

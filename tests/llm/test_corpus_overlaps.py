@@ -180,3 +180,16 @@ def test_reserved_rights_and_copyright_notices():
 ])
 def test_licences_are_told_apart(text, names):
     assert [f[0] for f in license_scan.LicenceMatcher().find(text)] == names
+
+
+def test_large_groups_of_near_copies_do_not_meet_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)
+    cells = []
+    around = near_duplicates._around_centres
+    monkeypatch.setattr(near_duplicates, "_around_centres", lambda *a: cells.append(around(*a)) or cells[-1])
+    base = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*base, f"own{i}"])) for i in range(400)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    near, others = cells[0]
+    assert near.count() >= 399 and others.count() == 0
