@@ -10,6 +10,7 @@ The lexicon joins a short general list with stems learned from a bounded sample
 labelled documents: every word that tells toxic documents from others, and word beginnings
 chosen one by one as long as they explain toxic documents that no earlier stem explains.
 A stem seen in few toxic documents weighs so little that it takes several to flag a text.
+Labels overrule the general list: a word of it that labelled documents use counts as they show.
 
 Null and empty texts score 0.  Rows are scored one by one, so repeated rows and repeated
 or null doc_ids each keep their own score; without labels the general list is used alone.
@@ -33,13 +34,15 @@ from hopcart.llm.tables import read_table, texts
 TRAINING_ROWS = 6000
 THRESHOLD = 0.3
 GENERAL_WEIGHT = 2.5
-# Insults that count in any corpus.
+LONG_TEXT = 500_000  # letters from which the share of toxic words decides, no longer their number
+# Insults that count unless labelled documents show otherwise.
 GENERAL_STEMS = ("idiot", "moron", "stupid", "imbecile", "dumbass", "loser", "pathetic", "worthless", "disgusting",
                  "scum", "trash", "clown", "bastard", "asshole", "bitch", "retard")
 # Harmless phrases that hold one of these words.
 EXCEPTIONS = ("trash can", "trash bag", "trash collection", "clown fish", "clownfish", "rodeo clown", "idiot proof",
-              "pond scum", "soap scum")
+              "pond scum", "soap scum", "retardant")
 _SHORTEST, _LONGEST = 3, 12  # letters of a learned stem
+_ENOUGH = 5  # labelled documents that settle what a word of the general list means
 _CAUTION = 0.9  # taken off the log odds that a document with the stem is toxic
 
 # Letters of other scripts that look like Latin ones, and digits and signs used as letters.
@@ -77,7 +80,10 @@ def _without_copies(documents: Iterable[frozenset[str]]) -> list[frozenset[str]]
 
 
 def learn_stems(documents: Iterable[tuple[str, int]]) -> dict[str, float]:
-    """Stems with their weights from (text, 1 if toxic else 0)."""
+    """Stems with their weights from (text, 1 if toxic else 0).
+
+    General stems that the documents show to be harmless have the weight 0.
+    """
     toxic, others = [], []
     for text, label in documents:
         (toxic if label else others).append(frozenset(w[:_LONGEST] for w in fold_text(text).split()))
@@ -89,7 +95,7 @@ def learn_stems(documents: Iterable[tuple[str, int]]) -> dict[str, float]:
 
     found = [stems(words) for words in toxic]
     in_toxic = {s: n for s, n in Counter(s for doc in found for s in doc).items() if n >= least}
-    in_others = Counter(s for words in others for s in stems(words) if s in in_toxic)
+    in_others = Counter(s for words in others for s in stems(words) if s in in_toxic or s in GENERAL_STEMS)
 
     def weight(stem: str) -> float:
         return math.log((in_toxic[stem] + 0.5) / (in_others[stem] + 1)) - _CAUTION
@@ -118,6 +124,10 @@ def learn_stems(documents: Iterable[tuple[str, int]]) -> dict[str, float]:
             continue
         chosen[stem] = weight(stem)
         explained |= holders[stem]
+    for stem in set(GENERAL_STEMS) - chosen.keys():
+        insults = sum(stem in doc for doc in found)
+        if insults + in_others[stem] >= _ENOUGH:
+            chosen[stem] = max(math.log((insults + 0.5) / (in_others[stem] + 1)) - _CAUTION, 0.0)
     return chosen
 
 
@@ -132,7 +142,8 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
     """The general list and the stems learned from at most ``rows`` documents whose ``toxic`` label is known."""
     sample = labelled_sample(documents, labels, "toxic", rows).repartition(1)
     learned = {r["stem"]: r["weight"] for r in sample.mapInArrow(_learn, "stem string, weight double").collect()}
-    return learned | {s: max(GENERAL_WEIGHT, learned.get(s, 0.0)) for s in GENERAL_STEMS}
+    lexicon = dict.fromkeys(GENERAL_STEMS, GENERAL_WEIGHT) | learned
+    return {stem: weight for stem, weight in lexicon.items() if weight > 0}
 
 
 def build_matcher(lexicon: dict[str, float], exceptions: Iterable[str] = EXCEPTIONS) -> ahocorasick.Automaton:
@@ -146,7 +157,7 @@ def build_matcher(lexicon: dict[str, float], exceptions: Iterable[str] = EXCEPTI
 
 
 def score_text(text: str, matcher: ahocorasick.Automaton) -> float:
-    """0 to 1; one strong stem in an ordinary text gives more than a half."""
+    """0 to 1; one strong stem in an ordinary text gives more than a half, in a text of a million letters little."""
     folded = fold_text(text)
     stems, excused = [], []
     for end, (what, weight) in matcher.iter(folded):
@@ -160,7 +171,7 @@ def score_text(text: str, matcher: ahocorasick.Automaton) -> float:
                 if not excused or not any(a <= begin and end <= b for a, b in excused)}
     counted = Counter(heaviest.values())
     total = sum(weight * (1 + 0.2 * (min(n, 3) - 1)) for (_, weight), n in counted.items())
-    strength = total / (1 + 0.15 * math.log10(1 + len(text) / 1000))
+    strength = total / (1 + 0.15 * math.log10(1 + len(text) / 1000) + len(text) / LONG_TEXT)
     return strength / (strength + 1.5)
 
 

@@ -105,13 +105,31 @@ def test_article_elements_decide(spark):
         (1, article, len(article)), (2, "", 0), (3, "", 0), (4, "open text", 9), (None, article, len(article))}
 
 
+ARTICLE = ("<article><p>We <span class='share'>share</span> it</p><section class='notice-period'><p>One <button>x</button>month"
+           "<script>1</script> ahead</p></section><div class='ad-box'>Buy</div></article>")
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='page has sidebar'>{}</div>", "<div class='with-sidebar'>{}</div>", "<form><div class='content'>{}</div></form>",
+    "<div class='page comments-open'>{}</div>", "<div id='comments'><article>By a reader</article></div>{}",
+    "<div class='sidebar'><p>Side</p></div>{}<div class='site-footer'>End</div>"])
+def test_what_stands_around_an_article_does_not_hide_it(page):
+    assert main_text.page_blocks(page.format(ARTICLE)) == [("We share it", True), ("One month ahead", True)]
+
+
+def test_long_names_are_read_fast():
+    assert main_text.page_blocks(f"<div class='{'a_' * 5000}'><p>text</p></div>") == [("text", False)]
+
+
 def test_repeated_runs_of_a_host_go(spark):
     notice = "<div>all rights of this site are reserved by us</div>"
     rows = [(i, f"http://h.org/{i}", f"<p>own words number {i} of page {i * 7}</p>{notice}") for i in range(6)]
+    rows.append((8, "http://h.org/8", f"<p>short</p>{notice.replace('us<', 'us since 1950<')}"))
     rows.append((9, "http://other.org/", f"<p>alone</p>{notice}"))
     found = {r["page_id"]: r["text"] for r in main_text.main_text(
         spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert found[3] == "own words number 3 of page 21"
+    assert found[8] == "short\n\nsince 1950"
     assert found[9] == "alone\n\nall rights of this site are reserved by us"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
@@ -41,6 +42,16 @@ def test_toxicity_of_single_texts():
     assert toxicity.score_text("put " * 5000 + "moron", matcher) >= toxicity.THRESHOLD
     assert toxicity.score_text("You clown " * 3, matcher) > toxicity.score_text("You clown", matcher)
     assert toxicity.score_text("", matcher) == 0
+    assert toxicity.score_text("A flame retardant fabric", matcher) == 0
+    assert toxicity.score_text("word " * 400_000 + "trash", matcher) < toxicity.THRESHOLD
+
+
+def test_labels_overrule_the_general_list(spark):
+    texts = ["take out the trash"] * 30 + ["what a moron"] * 12 + ["plain words"] * 60
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = documents.select("doc_id", F.col("text").contains("moron").cast("int").alias("toxic"))
+    matcher = toxicity.build_matcher(toxicity.fit_lexicon(documents, labels))
+    assert [toxicity.score_text(t, matcher) >= toxicity.THRESHOLD for t in ("trash", "moron", "idiot")] == [False, True, True]
 
 
 def test_stems_are_learned_from_labels():
@@ -76,6 +87,14 @@ def test_held_out_labels(spark, sf001, score, label):
     assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.9
 
 
+def test_toxic_documents_are_found_and_others_left_alone(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = toxicity.toxicity_scores(spark, folder).where("held_out").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    found = {r["toxic"]: r["share"] for r in held.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] > 0.9 and found[0] < 0.02
+
+
 def test_messages_give_exact_marginals():
     rng = np.random.default_rng(3)
     model = quality.QualityModel(np.array([1.0]), 0.4, (1.0, 0.0))
