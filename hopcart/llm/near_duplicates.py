@@ -304,8 +304,9 @@ def _like_centre(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _around_centres(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links of large hubs' rows to the hub's centre, and the cells in which the other rows meet all rows."""
-    centres = sets.join(members.select(F.col("centre").alias("row")).distinct(), "row", "left_semi").select(
-        F.col("row").alias("centre"), F.col("shingles").alias("centre_shingles"))
+    # one row per large hub, written out so that Spark can split a hub's rows in the join below
+    centres = materialise(sets.join(members.select(F.col("centre").alias("row")).distinct(), "row", "left_semi").select(
+        F.col("row").alias("centre"), F.col("shingles").alias("centre_shingles")), "near-duplicates-centre-sets")
     compared = materialise(members.join(centres, "centre").mapInArrow(
         _like_centre, "hub bigint, row bigint, rows bigint, centre bigint, shingles binary, like boolean"),
         "near-duplicates-centres")
