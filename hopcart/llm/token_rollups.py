@@ -2,8 +2,8 @@
 
 A store is a folder of committed batches.  Each batch holds a ledger (what every changed
 document counts now) and signed deltas: minus what the document counted before, plus what
-it counts now.  Totals are the sum of all deltas, so a batch costs as much as its own
-documents, whatever the store already holds.  A batch reads only batches before its own
+it counts now.  Totals are the sum of all deltas.  Only changed documents are tokenised; what
+they counted before is looked up in the ledgers, which hold no texts.  A batch reads only batches before its own
 and replaces its own folder: committing it again changes nothing.
 
 Changes have doc_id, text, lang, source and ``change``: ``upsert`` (insert or revise) or
