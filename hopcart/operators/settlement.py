@@ -21,7 +21,9 @@ it starts with:
 
 A pair with few attempts is a single part, whose start is its opening stock.  Parts stream
 through their task in order, so no part is held in memory as a whole.  Orders beyond all the
-stock a pair ever had are always cancelled and don't count as its largest order.
+stock a pair ever had are always cancelled and don't count as its largest order.  Where orders are
+so large that a part could start with more than MOST_STARTS different stocks, the pair's parts are
+folded one after another in a single stream, which holds one number.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ from hopcart.session import written
 SETTLED_COLUMNS = ("seq", "order_id", "id_product", "id_store", "quantity", "state", "outcome", "remaining")
 
 PART_ROWS = 200_000  # attempts of one pair that are settled together
+MOST_STARTS = 1_000_000  # possible starts of a part that are followed at the same time
 SLOT_SECONDS = 600  # parts begin at multiples of this
 
 _PART = [*STOCK_KEY, "part"]
@@ -184,7 +187,8 @@ def in_parts(attempts: DataFrame, part_rows: int = PART_ROWS, slot_seconds: int
 def part_bounds(rows: DataFrame) -> DataFrame:
     """Per part: its attempts, the units they ask for (``taken``), the least and greatest stock it
     may start with (``lo``, ``hi``), whether it is sure to cancel nothing but hopeless orders
-    (``calm``) and whether any start of its pair is uncertain (``uncertain``)."""
+    (``calm``), whether any start of its pair is uncertain (``uncertain``) and whether a part of its
+    pair has too many possible starts to follow each (``wide``)."""
     pair = Window.partitionBy(*STOCK_KEY)
     before = pair.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy(*_PART).agg(
@@ -198,7 +202,8 @@ def part_bounds(rows: DataFrame) -> DataFrame:
                              .otherwise(F.greatest(opening, F.col("top")) - F.col("sold")))
     parts = parts.withColumn("hi", F.when(first, opening).otherwise(
         F.col("c") + F.greatest(opening - F.col("c"), F.lit(0), F.col("top")) - F.col("sold")))
-    return parts.select(*_PART, "attempts", "taken", "lo", "hi",
+    return parts.select(*_PART, "attempts", "taken", "opening", "lo", "hi",
+                        (F.max(F.col("hi") - F.col("lo")).over(pair) > MOST_STARTS).alias("wide"),
                         ((F.col("lo") == F.col("hi")) & (F.col("peak") <= F.col("lo"))).alias("calm"),
                         F.max(F.col("lo") < F.col("hi")).over(pair).alias("uncertain"))
 
@@ -232,18 +237,20 @@ def settle(attempts: DataFrame, stock: DataFrame, part_rows: int = PART_ROWS,
     rows = written(in_parts(decisions.where(approved & F.col("opening").isNotNull()).drop("state"),
                             part_rows, slot_seconds), "attempts")
     parts = written(part_bounds(rows), "attempt-parts")
-    unsettled = parts.where("uncertain and not calm").select(*_PART, "lo", "hi")
+    unsettled = parts.where("uncertain and not wide and not calm").select(*_PART, "lo", "hi")
     tables = _in_order(rows.select(*_PART, "quantity", "decided_at", "seq").join(unsettled, _PART)).mapInPandas(
         _tables, f"{_PART_TYPES}, leaves array<bigint>")
-    starts = (parts.where("uncertain").select(*_PART, "lo", "taken").join(tables, _PART, "left")
+    starts = (parts.where("uncertain and not wide").select(*_PART, "lo", "taken").join(tables, _PART, "left")
               .repartition(*STOCK_KEY).sortWithinPartitions(*_PART)
               .mapInPandas(_true_starts, f"{_PART_TYPES}, start bigint"))
     starts = written(parts.join(starts, _PART, "left").select(
-        *_PART, "calm", F.coalesce("start", "lo").alias("start")), "attempt-starts")
+        *_PART, F.when(F.col("wide"), 0).otherwise(F.col("part")).alias("run"), (F.col("calm") & ~F.col("wide")).alias("calm"),
+        F.when(F.col("wide"), F.col("opening")).otherwise(F.coalesce("start", "lo")).alias("start")), "attempt-starts")
 
     calm = rows.join(starts.where("calm"), _PART).select(
         *_ATTEMPT, (~F.col("hopeless")).alias("fulfilled"), (F.col("start") - F.col("local")).alias("remaining"))
-    folded = _in_order(rows.select(*_ATTEMPT, "part").join(starts.where("not calm"), _PART)).mapInPandas(
+    folded = _in_order(rows.select(*_ATTEMPT, "part").join(starts.where("not calm"), _PART)
+                       .drop("part").withColumnRenamed("run", "part")).mapInPandas(
         _fold, _FOLDED_TYPES)
     settled = calm.unionByName(folded).select(
         *_ATTEMPT,

@@ -1,20 +1,20 @@
-"""Deliveries: which links they cross, and orders that another store can take over."""
+"""Deliveries: which links they cross, orders another store can take over, and quotes no stock was left for."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopcart.functions.pricing import is_finite, quote_price
 from hopcart.operators.graph import hop_table, known_links, link_load
 from hopcart.operators.resolve import lookup_orders, stores_by_id
-from hopcart.operators.settlement import stock_movements
-from hopcart.plans.quoting import attach_hops, priced
+from hopcart.operators.settlement import SETTLED_SQL, stock_movements, wall_clock_seconds
+from hopcart.plans.quoting import attach_hops, priced, quoting_sql, resolved_messages
 from hopcart.plans.settling import merge_stock, separate_folder, settled_decisions
-from hopcart.schemas import FULFILLED, INSUFFICIENT, NO_STOCK_ROW, STOCK_KEY
+from hopcart.schemas import APPROVED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, STOCK_KEY
 from hopcart.session import written
 from hopcart.sources.messages import first_deliveries
 from hopcart.sources.tables import Tables
@@ -123,3 +123,48 @@ def reroute_unfilled_orders(spark: SparkSession, root: str, out: str | None = No
             *STOCK_KEY, (F.col("quantity") - F.coalesce("taken", F.lit(0))).alias("quantity"))
         merge_stock(written(left, "stock-after-rerouting"), t.stock, out)
     return result
+
+
+def stock_at(moments: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``moments`` (id_product, id_store, at, ...) with ``left``, the stock after the pair's last attempt before ``at``.
+
+    ``left`` is null without an earlier attempt.  Both inputs are cut into hours, and each hour starts
+    with what the hours before it left, so a busy pair is worked out in many tasks.
+    """
+    pair, hour = Window.partitionBy(*STOCK_KEY).orderBy("hour"), F.floor(wall_clock_seconds("at") / 3600)
+    attempts = attempts.select(*STOCK_KEY, F.col("decided_at").alias("at"), F.struct("decided_at", "seq", "remaining").alias("last"))
+    both = moments.select(*STOCK_KEY, "at", F.struct(*moments.columns).alias("moment")).unionByName(
+        attempts, allowMissingColumns=True).withColumn("hour", hour)
+    both = written(both, "stock-and-moments")
+    hours = both.groupBy(*STOCK_KEY, "hour").agg(F.max("last").alias("last")).select(
+        *STOCK_KEY, "hour", F.max("last").over(pair.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    # an attempt at the very moment doesn't count, so moments come first
+    so_far = Window.partitionBy(*STOCK_KEY, "hour").orderBy("at", F.col("last").isNotNull(), "last").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("within", F.max("last").over(so_far)).where("moment is not null")
+    return found.join(hours, [*STOCK_KEY, "hour"]).select("moment.*", F.coalesce("within", "before")["remaining"].alias("left"))
+
+
+def quotes_beyond_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes for more than the store had left when the message arrived, and whether the customer approved one."""
+    t = Tables(spark, root)
+    quoted = resolved_messages(t).where("reason is null").select(
+        "seq", "id", *STOCK_KEY, "quantity", "received_at", F.col("received_at").alias("at"))
+    attempts = settled_decisions(t).where(F.col("outcome").isin(FULFILLED, INSUFFICIENT))
+    opening = t.stock.select(*STOCK_KEY, F.col("quantity").alias("opening"))
+    on_hand = stock_at(quoted, attempts).join(opening, list(STOCK_KEY)).withColumn("on_hand", F.coalesce("left", "opening"))
+    approved = t.decision.where(F.col("state") == APPROVED).select(F.col("order_id").alias("id"), F.lit(True).alias("approved")).distinct()
+    return on_hand.where("quantity > on_hand").join(approved, "id", "left").select(
+        "seq", "id", *STOCK_KEY, "quantity", "received_at", "on_hand", F.coalesce("approved", F.lit(False)).alias("approved"))
+
+
+QUOTES_BEYOND_STOCK_SQL = quoting_sql("") + "," + SETTLED_SQL + """,
+before AS (
+  SELECT r.seq, arg_max(a.remaining, {'at': a.decided_at, 'seq': a.seq}) AS remaining
+  FROM resolved r JOIN settled a ON a.id_product = r.id_product AND a.id_store = r.id_store
+  WHERE a.remaining IS NOT NULL AND a.decided_at < r.received_at GROUP BY r.seq)
+SELECT r.seq, r.id, r.id_product, r.id_store, r.quantity, r.received_at, coalesce(b.remaining, s.quantity) AS on_hand,
+       EXISTS (SELECT 1 FROM decision d WHERE d.order_id = r.id AND d.state = 'Aprovado') AS approved
+FROM resolved r JOIN stock s ON s.id_product = r.id_product AND s.id_store = r.id_store LEFT JOIN before b ON b.seq = r.seq
+WHERE r.reason IS NULL AND r.quantity > coalesce(b.remaining, s.quantity)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hopcart.operators.graph import hop_table, known_links, vertex_ids
+from hopcart.operators import coverage
+from hopcart.operators.graph import hop_table, known_links, store_landmarks, vertex_ids
 from hopcart.operators.resolve import users_by_id
 from hopcart.operators.settlement import stock_movements
 from hopcart.plans.settling import merge_stock, separate_folder, settled_decisions
@@ -65,27 +66,52 @@ def daily_stock_update(spark: SparkSession, root: str, out: str | None = None) -
     return days
 
 
-def store_coverage_gaps(spark: SparkSession, root: str, max_hops: int = 1) -> DataFrame:
-    """Neighborhoods with customers but no store within ``max_hops`` links, with the customers
-    that a new store there would newly cover."""
-    t = Tables(spark, root)
-    customers = (users_by_id(t.users).where("user_agrees")
-                 .groupBy(F.col("user_neighborhood").alias("neighborhood_id")).agg(F.count(F.lit(1)).alias("users"))
-                 .join(vertex_ids(t.neighborhood).withColumnRenamed("id", "neighborhood_id"), "neighborhood_id"))
+def _customers(t: Tables) -> DataFrame:
+    """(neighborhood_id, users): customers per neighborhood, of users whose rows agree on it."""
+    return (users_by_id(t.users).where("user_agrees")
+            .groupBy(F.col("user_neighborhood").alias("neighborhood_id")).agg(F.count(F.lit(1)).alias("users"))
+            .join(vertex_ids(t.neighborhood).withColumnRenamed("id", "neighborhood_id"), "neighborhood_id"))
+
+
+def _gaps_and_reach(t: Tables, max_hops: int) -> tuple[DataFrame, DataFrame]:
+    """Neighborhoods with customers but no store within ``max_hops`` links, and (neighborhood_id, at) for
+    every neighborhood ``at`` within as many links of one."""
     nearest = hop_table(t.neighborhood, t.neighbors, t.store).groupBy(F.col("id").alias("neighborhood_id")).agg(
         F.min("hops").alias("nearest_hops"))
-    gaps = written(customers.join(nearest, "neighborhood_id", "left")
+    gaps = written(_customers(t).join(nearest, "neighborhood_id", "left")
                    .where(F.col("nearest_hops").isNull() | (F.col("nearest_hops") > max_hops)), "coverage-gaps")
     links = written(known_links(t.neighborhood, t.neighbors), "links")
     reach = gaps.select("neighborhood_id", F.col("neighborhood_id").alias("at"))
     for _ in range(max_hops):
         step = reach.join(links, reach["at"] == links["src"]).select("neighborhood_id", F.col("dst").alias("at"))
         reach = written(reach.unionByName(step).distinct(), "coverage-reach")
+    return gaps, reach
+
+
+def store_coverage_gaps(spark: SparkSession, root: str, max_hops: int = 1) -> DataFrame:
+    """Neighborhoods with customers but no store within ``max_hops`` links, with the customers
+    that a new store there would newly cover."""
+    gaps, reach = _gaps_and_reach(Tables(spark, root), max_hops)
     gained = (reach.join(gaps.select(F.col("neighborhood_id").alias("at"), "users"), "at")
               .groupBy("neighborhood_id").agg(F.sum("users").alias("users_gained")))
     return gaps.join(gained, "neighborhood_id").select("neighborhood_id", "users", "nearest_hops", "users_gained")
 
 
+def new_store_sites(spark: SparkSession, root: str, max_hops: int = 1) -> DataFrame:
+    """Neighborhoods for new stores, best first, until every customer has a store within ``max_hops`` links."""
+    gaps, reach = _gaps_and_reach(Tables(spark, root), max_hops)
+    places = reach.join(gaps, "neighborhood_id").select(F.col("at").alias("site"), F.col("neighborhood_id").alias("place"), "users")
+    return coverage.choose_sites(places).withColumnRenamed("site", "neighborhood_id")
+
+
+def critical_links(spark: SparkSession, root: str) -> DataFrame:
+    """Neighborhood links whose loss would cut customers off from every store, with how many it would cut off."""
+    t = Tables(spark, root)
+    found = coverage.critical_links(known_links(t.neighborhood, t.neighbors), store_landmarks(t.store, t.neighborhood),
+                                    _customers(t).withColumnRenamed("neighborhood_id", "id"))
+    return found.withColumnsRenamed({"src": "neighborhood_a", "dst": "neighborhood_b"})
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohorts of customers by first order, and how many of each order again in later weeks."""
     orders = first_deliveries(Tables(spark, root).order_message)

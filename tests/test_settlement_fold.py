@@ -80,6 +80,16 @@ def test_long_history_of_one_pair_is_settled_in_parts(spark):
     assert max(p.hi - p.lo for p in parts) <= 9  # the largest order that can succeed, less one
 
 
+def test_very_large_orders_are_settled_in_one_stream(spark):
+    import random
+
+    draw = random.Random(4)
+    rows = [(i, f"o{i}", f"p{i % 2}", "s1", draw.choice([5, 40, -30, 10**9 * (i % 2) + 7, 3 * 10**8]), "Aprovado",
+             T0 + dt.timedelta(seconds=30 * i)) for i in range(2000)]
+    stock = [("p0", "s1", 10**9), ("p1", "s1", 5 * 10**9)]
+    assert run(spark, rows, stock, part_rows=50, slot_seconds=600) == brute_force(rows, stock)
+
+
 def test_stock_left_for_many_starts():
     import numpy as np
 
