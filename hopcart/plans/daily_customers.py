@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopcart.session import folder_exists, work_dir, written
-from hopcart.sources.messages import decode_orders
+from hopcart.sources.messages import decode_orders, spread
 from hopcart.sources.tables import Tables
 
 # A sketch keeps up to 2 ** SIZE customers: exact below that number, about 0.8% off above it.
@@ -27,7 +27,7 @@ def add_messages(order_message: DataFrame, path: str) -> None:
     and the same messages added twice, change nothing.
     """
     spark = order_message.sparkSession
-    orders = decode_orders(order_message.select("body")).where("corrupt is null")
+    orders = decode_orders(spread(order_message.select("body"))).where("corrupt is null")
     new = written(orders.groupBy("id_store", F.to_date("date").alias("day")).agg(
         F.theta_sketch_agg("id_user", SIZE).alias("customers")), "new-customers")
     stored = stored_summaries(spark, path).join(F.broadcast(new.select("day").distinct()), "day", "left_semi")

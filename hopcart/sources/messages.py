@@ -79,6 +79,15 @@ def decode_orders(messages: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out to all cores, as decoding takes far longer than reading.
+
+    A large input already comes in enough parts and is left as it is.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
+
+
 def distinct_messages(order_message: DataFrame) -> DataFrame:
     """One row per queue offset: rows repeated under one ``seq`` are copies."""
     return order_message.dropDuplicates(["seq"])
@@ -89,7 +98,7 @@ def decoded_messages(order_message: DataFrame) -> DataFrame:
 
     Bodies are decoded where they are read, so that only typed columns are shuffled to drop copies.
     """
-    decoded = decode_orders(order_message).select("seq", "received_at", *ORDER_COLUMNS, "corrupt")
+    decoded = decode_orders(spread(order_message)).select("seq", "received_at", *ORDER_COLUMNS, "corrupt")
     return distinct_messages(decoded)
 
 
@@ -105,7 +114,7 @@ def first_deliveries(order_message: DataFrame) -> DataFrame:
     shuffle) is needed: the smallest seq wins per id in a single aggregation with
     map-side partial aggregation.
     """
-    decoded = decode_orders(order_message.select("seq", "received_at", "body"))
+    decoded = decode_orders(spread(order_message.select("seq", "received_at", "body")))
     valid = decoded.where(F.col("corrupt").isNull())
     fields = ["seq", "received_at", *ORDER_COLUMNS]
     first = valid.groupBy("id").agg(F.min(F.struct(*fields)).alias("m"),
