@@ -52,17 +52,42 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str) -> str | None:
     """Put ``df``, which may read from ``path``, in the place of the table there.
 
     The new version is written beside the table in full before two renames switch to it, so a run that
-    stops earlier leaves the stored table as it was.  The version before stays under its own name.
+    stops earlier leaves the stored table as it was.  The version before stays under its own name, which
+    is returned; null if there was none.
     """
     spark, mark = df.sparkSession, uuid.uuid4().hex
     df.write.parquet(f"{path}-new-{mark}")
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
     store = jvm_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    if store.exists(jvm_path(path)):
-        store.rename(jvm_path(path), jvm_path(f"{path}-before-{mark}"))
+    before = f"{path}-before-{mark}" if store.exists(jvm_path(path)) else None
+    if before is not None:
+        store.rename(jvm_path(path), jvm_path(before))
     if not store.rename(jvm_path(f"{path}-new-{mark}"), jvm_path(path)):
         raise OSError(f"could not put {path}-new-{mark} in its place")
+    return before
+
+
+class OwnTable:
+    """A table that one run replaces again and again.
+
+    Of the versions that this run wrote, the one before the last stays for those who are reading it, and
+    older ones are deleted.  The version that the run found stays too.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self._written = False
+        self._own_before: str | None = None
+
+    def replace(self, df: DataFrame) -> None:
+        before = replace_table(df, self.path)
+        if self._own_before is not None:
+            spark = df.sparkSession
+            old = spark._jvm.org.apache.hadoop.fs.Path(self._own_before)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._own_before = before if self._written else None
+        self._written = True

@@ -20,9 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hopcart.operators.settlement import SETTLED_COLUMNS, fold_run
 from hopcart.schemas import APPROVED, CANCELLED, FULFILLED, INSUFFICIENT, NO_STOCK_ROW, SKIPPED, STOCK_KEY
-from hopcart.session import folder_exists
+from hopcart.session import OwnTable, folder_exists
 from hopcart.sources.messages import first_deliveries
-from hopcart.sources.tables import Tables
+from hopcart.sources.tables import Tables, table_path
 from hopcart.streaming.common import StreamRun, batch_writer, event_time, read_queue
 
 COPY_DELAY = "1 hour"
@@ -148,9 +148,9 @@ def _touched_rows(batch: DataFrame) -> DataFrame:
     return last.select(*STOCK_KEY, F.col("l.remaining").alias("quantity"), F.col("l.seq").alias("last_seq"))
 
 
-def current_stock(spark: SparkSession, stock: DataFrame, out: str) -> DataFrame:
-    """The live stock table: every stock row with its latest upserted quantity (the
-    opening quantity when untouched) and the seq of the last attempt at the pair."""
+def stock_after_updates(spark: SparkSession, stock: DataFrame, out: str) -> DataFrame:
+    """Every stock row with its latest written update (the opening quantity when untouched) and
+    the seq of the last attempt at the pair."""
     if not folder_exists(spark, f"{out}/updates"):
         return stock.select(*STOCK_KEY, "quantity", F.lit(None).cast("bigint").alias("last_seq"))
     latest = spark.read.parquet(f"{out}/updates").groupBy(*STOCK_KEY).agg(F.max(F.struct("batch", "quantity", "last_seq")).alias("u"))
@@ -159,14 +159,36 @@ def current_stock(spark: SparkSession, stock: DataFrame, out: str) -> DataFrame:
         F.col("u.last_seq").alias("last_seq"))
 
 
+def _stock_upserts(stock: DataFrame, out: str):
+    """A foreachBatch function that puts the rows a micro-batch touches into the stored stock table."""
+    log = batch_writer(out, {"updates": _touched_rows})
+    table = OwnTable(table_path(out, "stock"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        spark = batch.sparkSession
+        if not folder_exists(spark, table.path):  # the first batch, or a run stopped while it switched tables
+            table.replace(stock_after_updates(spark, stock, out))
+            return
+        touched = spark.read.parquet(f"{out}/updates/batch={batch_id}")
+        if not touched.isEmpty():
+            stored = spark.read.parquet(table.path)
+            table.replace(stored.join(touched, list(STOCK_KEY), "left_anti").unionByName(touched))
+
+    return write
+
+
 def live_stock_stream(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                       landing: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a stock table current as decisions settle: after every micro-batch the rows
-    of the pairs it touched are upserted (written as that batch's update, replacing it
-    on replay), and the table is the opening stock overlaid with the latest update per pair."""
+    """Keep the stock table ``<out>/stock.parquet`` current as decisions settle.
+
+    After every micro-batch the rows of the pairs it touched are put into the table, all others stay.  They are
+    also kept per batch in ``<out>/updates``.  A repeated batch sets the same quantities again.
+    """
     run = StreamRun(spark, "live_stock_stream", out, checkpoint)
-    writer = batch_writer(run.out, {"updates": _touched_rows})
-    query = (settled_stream(spark, root, landing, files_per_batch).writeStream.foreachBatch(writer)
+    stock = Tables(spark, root).stock
+    query = (settled_stream(spark, root, landing, files_per_batch).writeStream.foreachBatch(_stock_upserts(stock, run.out))
              .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_stock(spark, Tables(spark, root).stock, run.out)
+    path = table_path(run.out, "stock")
+    return spark.read.parquet(path) if folder_exists(spark, path) else stock_after_updates(spark, stock, run.out)

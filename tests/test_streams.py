@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hopcart.plans import quoting, settling
 from hopcart.schemas import FULFILLED, INSUFFICIENT
+from hopcart.session import OwnTable
 from hopcart.sources.messages import valid_messages
 from hopcart.sources.tables import Tables
 from hopcart.streaming import quoting as quote_streams
@@ -93,6 +94,8 @@ def test_stockout_alerts_and_live_stock_follow_settlement(spark, sf001, scratch)
     l_out, l_ck = os.path.join(scratch, "live-out"), os.path.join(scratch, "live-ck")
     settle_streams.stockout_alert_stream(spark, sf001, out=a_out, checkpoint=a_ck, landing=landing, files_per_batch=1)
     settle_streams.live_stock_stream(spark, sf001, out=l_out, checkpoint=l_ck, landing=landing, files_per_batch=1)
+    # as after a stop between the two renames that switch the table
+    os.rename(os.path.join(l_out, "stock.parquet"), os.path.join(l_out, "stock.parquet-before-stop"))
     _land(files[2:], landing)
     alerts = settle_streams.stockout_alert_stream(spark, sf001, out=a_out, checkpoint=a_ck, landing=landing,
                                                   files_per_batch=1)
@@ -104,11 +107,21 @@ def test_stockout_alerts_and_live_stock_follow_settlement(spark, sf001, scratch)
     _same(alerts, firsts, ["id_product", "id_store", "seq", "decided_at", "remaining"])
     closing = settling.closing_stock(spark, sf001)
     _same(live, closing, ["id_product", "id_store", "quantity"])
+    _same(spark.read.parquet(os.path.join(l_out, "stock.parquet")), closing, ["id_product", "id_store", "quantity"])
     settled = settling.settle_orders(spark, sf001).where(F.col("outcome").isin(FULFILLED, INSUFFICIENT))
     touched = live.where(F.col("last_seq").isNotNull()).count()
     assert touched == settled.select("id_product", "id_store").distinct().count()
 
 
+def test_own_table_keeps_what_it_found_and_one_version_back(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "t"))
+    own = OwnTable(str(tmp_path / "t"))
+    for rows in (2, 3, 4, 5):
+        own.replace(spark.range(rows))
+    assert spark.read.parquet(own.path).count() == 5
+    assert sorted(spark.read.parquet(str(p)).count() for p in tmp_path.glob("t-before-*")) == [1, 4]
+
+
 def test_dedupe_stream_matches_brute_force(spark, odd, scratch):
     t = Tables(spark, odd)
     files = _split(spark, t.order_message, ["seq"], 3, os.path.join(scratch, "dd"))
