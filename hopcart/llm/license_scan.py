@@ -26,6 +26,9 @@ from hopcart.llm.tables import read_table, texts
 COVERAGE = 0.8
 _GNU = (("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", ("2",)),
         ("AGPL", "Affero General", ("3",)))
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 # Notices by the licence they name, the telling words in braces.
 TEMPLATES = (
     *((f"Apache-{v}", f"Licensed under the {{Apache License, Version {v}}}.") for v in ("1.0", "1.1", "2.0")),
@@ -46,13 +49,28 @@ TEMPLATES = (
                      " promote products derived from this software without specific prior written permission"),
     *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the {{Mozilla Public License, v. {v}}}.")
       for v in ("1.1", "2.0")),
-    *((f"CC-{kind}-{v}", f"Licensed under {{CC {kind} {v}}}.") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
-      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *((f"CC-{kind}-{v}", f"Licensed under {{CC {kind} {v}}}.") for v in _CC_VERSIONS for kind in _CC),
+    ("ISC", "{Permission to use, copy, modify}, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("All-Rights-Reserved", "{All rights reserved}."),
     ("Copyright", "{Copyright (c)}"),
     ("Copyright", "{Copyright 2000}"),  # any year
     ("Copyright", "{© 2000}"),
 )
+# Licences called by name alone, in the forms in common use.
+SHORT_FORMS = (
+    *((f"Apache-{v}", f"{{Apache License {v}}}") for v in ("1.0", "1.1", "2.0")),
+    *((f"{name}-{float(v)}", form.format(name, v)) for name, _, versions in _GNU for v in versions
+      for form in ("{{{} v{}}}", "{{{}v{}}}")),
+    *((f"BSD-{n}-Clause", f"{{BSD {n}-Clause}}") for n in (2, 3, 4)),
+    *((f"MPL-{v}", f"{{Mozilla Public License {v}}}") for v in ("1.1", "2.0")),
+    *((f"CC-{kind}-{v}", f"{{Creative Commons {words} {v}}}") for v in _CC_VERSIONS for kind, words in _CC.items()),
+    ("ISC", "{ISC License}"),
+)
+# Source files may name their licence by its identifier.
+IDENTIFIERS = tuple((name, f"{{SPDX-License-Identifier: {name}}}") for name in sorted(
+    {name for name, _ in TEMPLATES + SHORT_FORMS} - {"BSD", "All-Rights-Reserved", "Copyright"}))
+ALL_NOTICES = TEMPLATES + SHORT_FORMS + IDENTIFIERS
 _WORD = re.compile(r"©|\(c\)|v(?=\.?\s?\d)|[^\W_]+(?:\.[^\W_]+)*", re.IGNORECASE)
 _YEAR = re.compile(r"(?:19|20)\d\d")
 _SPELLINGS = {"(c)": "©", "licence": "license", "licenced": "licensed", "v": "version"}
@@ -137,11 +155,12 @@ def _reach(gap: list[str]) -> int:
 class LicenceMatcher:
     """Aligns texts with a set of templates, each with at least one telling run in braces."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, coverage: float = COVERAGE):
+    def __init__(self, templates: Iterable[tuple[str, str]] = ALL_NOTICES, coverage: float = COVERAGE):
         self.coverage = coverage
-        self.by_word: dict[str, list[tuple[int, _Template]]] = {}  # by the longest word of the first run, with its place
+        # by the longest word of the first run, with its place; years and "version" are too common
+        self.by_word: dict[str, list[tuple[int, _Template]]] = {}
         for template in (_Template(name, text) for name, text in templates):
-            place, word = max(enumerate(template.runs[0]), key=lambda w: (w[1] != "year", len(w[1])))
+            place, word = max(enumerate(template.runs[0]), key=lambda w: (w[1] not in ("year", "version"), len(w[1])))
             self.by_word.setdefault(word, []).append((place, template))
         spelt = sorted(self.by_word.keys() | {k for k, word in _SPELLINGS.items() if word in self.by_word})
         self.any_word = re.compile(rf"(?<![^\W_])(?:{'|'.join(map(re.escape, spelt))})")
@@ -169,7 +188,7 @@ class LicenceMatcher:
         return sorted(((n, s, spans[b][1], spans[e][2]) for n, s, b, e in kept), key=lambda f: f[2])
 
 
-def scan(documents: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
+def scan(documents: DataFrame, templates: Iterable[tuple[str, str]] = ALL_NOTICES, coverage: float = COVERAGE) -> DataFrame:
     """One row per notice: doc_id, license, coverage, and its first and last place in the text (0-based, end excluded)."""
     templates = tuple(templates)
 

@@ -191,6 +191,17 @@ def test_reserved_rights_and_copyright_notices():
     ("Licensed under CC BY-ND 4.0. Licensed under CC BY 4.0.", ["CC-BY-ND-4.0", "CC-BY-4.0"]),
     ("Licensed under CC BY-NC-SA 3.0.", ["CC-BY-NC-SA-3.0"]),
     ("Licensed under the Apache Licence v2", ["Apache-2.0"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("GNU GPL v3", ["GPL-3.0"]),
+    ("under GPLv2, not the LGPL v2.1", ["GPL-2.0", "LGPL-2.1"]),
+    ("BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("Creative Commons Attribution 4.0", ["CC-BY-4.0"]),
+    ("Creative Commons Attribution-ShareAlike 3.0 Unported", ["CC-BY-SA-3.0"]),
+    ("# SPDX-License-Identifier: MIT", ["MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,"
+     " provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("Permission to use, copy, modify or sell this car is refused. A new version 3 of GPL is out.", []),
     ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
      " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later"
      " version.", ["GPL-2.0"]),
