@@ -3,8 +3,9 @@
 Documents and items are compared as sequences of words without case or punctuation.  Runs of
 five words that an item and a document share are the seeds.  Each pair with a seed is tiled
 greedily: the longest match not yet covered is marked, again and again, until no match of
-five words is left.  Matches are found by merging neighbouring seeds.  An item whose words are
-tiled to at least the threshold is in the document.
+five words is left.  Running Karp-Rabin hashes find the matches of each length, so that texts of
+one word repeated take no longer than others.  An item whose words are tiled to at least the
+threshold is in the document.
 
 The items' seeds are sent to every task in blocks of bounded size, and each block is held
 against all documents, so documents are never shuffled.  Items of fewer than five words
@@ -14,7 +15,7 @@ and repeated items or documents are reported once per row.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -30,6 +31,8 @@ from hopcart.llm.wordhash import hash_words, shingles
 SEED_WORDS = 5
 COVERAGE = 0.6
 BLOCK_CHARS = 16 << 20  # text of test items in a task at a time
+_BASE = 0x9E3779B97F4A7C15
+_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _FOUND = "doc_id bigint, item_id bigint, coverage double, tiles int, longest int"
 
 
@@ -61,42 +64,70 @@ def index_items(ids: list[int | None], column: pa.Array) -> Items:
     return Items(ids, words, seeds[order], owners[order])
 
 
-def tile(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
-    """Matches (start in the item, start in the document, words), longest first, none overlapping another."""
+class RunningHash:
+    """Karp-Rabin hashes of the windows of a word sequence, for windows of any size."""
+
+    def __init__(self, words: np.ndarray):
+        up, down = np.full(len(words), _BASE, np.uint64), np.full(len(words), _BASE_INVERSE, np.uint64)
+        up[:1] = down[:1] = 1
+        self._down = np.cumprod(down, dtype=np.uint64)
+        self._sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * np.cumprod(up, dtype=np.uint64), out=self._sums[1:])
+
+    def at(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the windows of ``size`` words that begin at ``starts``."""
+        return (self._sums[starts + size] - self._sums[starts]) * self._down[starts]
+
+
+def _longer(seeds: np.ndarray, extra: int) -> np.ndarray:
+    """Starts of the windows ``extra`` words longer than a seed: those that as many neighbouring seeds follow."""
+    n = max(len(seeds) - extra, 0)
+    return seeds[:n][seeds[extra:] == seeds[:n] + extra]
+
+
+def tile(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS, needed: float = 0) -> list[tuple[int, int, int]]:
+    """Matches (start in the item, start in the document, words), longest first, none overlapping another.
+
+    Of equally long matches the first in the item comes first, at its first free place in the document.
+    The list is empty if the seeds cover fewer than ``needed`` words of the item, as tiles can't cover more.
+    """
     least = min(least, len(item))
     if not least or len(document) < least:
         return []
-    places = defaultdict(list)
-    for i in range(len(item) - least + 1):
-        places[item[i: i + least].tobytes()].append(i)
-    first = np.flatnonzero(np.isin(document[: len(document) - least + 1], item))
-    diagonals = defaultdict(list)
-    for j in first.tolist():
-        for i in places.get(document[j: j + least].tobytes(), ()):
-            diagonals[j - i].append(i)
-    runs = []
-    for shift, starts in diagonals.items():
-        begin = previous = starts[0]
-        for i in [*starts[1:], None]:
-            if i != previous + 1:
-                runs.append((previous - begin + least, begin, begin + shift))
-                begin = i
-            previous = i
-    tiles, item_free, doc_free = [], np.ones(len(item), bool), np.ones(len(document), bool)
-    by_length = defaultdict(list)
-    for length, i, j in runs:
-        by_length[length].append((i, j))
-    for length in range(max(by_length, default=0), least - 1, -1):
-        for i, j in sorted(by_length.pop(length, ())):
-            free = item_free[i: i + length] & doc_free[j: j + length]
-            if free.all():
-                tiles.append((i, j, length))
-                item_free[i: i + length] = doc_free[j: j + length] = False
-                continue
-            edges = np.flatnonzero(np.diff(np.r_[False, free, False].astype(np.int8)))
-            for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                if b - a >= least:
-                    by_length[b - a].append((i + a, j + a))
+    ours, theirs = RunningHash(item), RunningHash(document)
+    a, b = np.arange(len(item) - least + 1), np.arange(len(document) - least + 1)
+    b = b[np.isin(theirs.at(b, least), ours.at(a, least))]
+    a = a[np.isin(ours.at(a, least), theirs.at(b, least))]
+    if not len(a) or np.minimum(np.diff(a), least).sum() + least < needed:
+        return []
+    tiles, in_item, in_document = [], np.zeros(len(item), bool), np.zeros(len(document), bool)
+    top = len(item) - least  # most words that a match can have beyond a seed
+    while top >= 0 and len(a) and len(b):
+        low, high = -1, top
+        while low < high:  # a match of some length holds matches of every shorter one
+            extra = (low + high + 1) // 2
+            size = least + extra
+            if np.isin(ours.at(_longer(a, extra), size), theirs.at(_longer(b, extra), size)).any():
+                low = extra
+            else:
+                high = extra - 1
+        if low < 0:
+            break
+        size, starts, places = least + low, _longer(b, low), defaultdict(deque)
+        for h, j in zip(theirs.at(starts, size).tolist(), starts.tolist(), strict=True):
+            places[h].append(j)
+        starts = _longer(a, low)
+        for h, i in zip(ours.at(starts, size).tolist(), starts.tolist(), strict=True):
+            free = places.get(h)
+            while free and not in_item[i]:
+                j = free.popleft()
+                if not (in_document[j] or in_document[j + size - 1]) and np.array_equal(
+                        item[i: i + size], document[j: j + size]):
+                    tiles.append((i, j, size))
+                    in_item[i: i + size] = in_document[j: j + size] = True
+        a = a[~(in_item[a] | in_item[a + least - 1])]
+        b = b[~(in_document[b] | in_document[b + least - 1])]
+        top = low - 1
     return tiles
 
 
@@ -120,8 +151,9 @@ def find_items(column: pa.Array, items: Items, coverage: float = COVERAGE) -> It
                     pairs.add((row, int(items.seed_items[k])))
                     k += 1
         for row, item in sorted(pairs):
-            tiles = tile(items.words[item], words[bounds[row]: bounds[row + 1]])
-            if sum(t[2] for t in tiles) >= coverage * len(items.words[item]):
+            needed = coverage * len(items.words[item])
+            tiles = tile(items.words[item], words[bounds[row]: bounds[row + 1]], needed=needed)
+            if tiles and sum(t[2] for t in tiles) >= needed:
                 yield first + row, item, tiles
 
 

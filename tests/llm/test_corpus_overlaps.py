@@ -72,6 +72,42 @@ def test_tiles_catch_reordered_passages():
     assert decontamination.tile(item[:6], np.tile(item[:6], 3)) == [(0, 0, 6)]
 
 
+def slow_tiles(item: list[int], document: list[int], least: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by trying every pair of places at every length."""
+    tiles, a, b = [], set(), set()
+    for size in range(len(item), least - 1, -1):
+        for i in range(len(item) - size + 1):
+            for j in range(len(document) - size + 1):
+                ours, theirs = set(range(i, i + size)), set(range(j, j + size))
+                if item[i: i + size] == document[j: j + size] and not ours & a and not theirs & b:
+                    tiles.append((i, j, size))
+                    a, b = a | ours, b | theirs
+    return tiles
+
+
+@pytest.mark.parametrize("letters", [1, 2, 3, 6])
+def test_tiles_equal_brute_force(letters):
+    rng = random.Random(letters)
+    for _ in range(60):
+        item = [rng.randrange(letters) for _ in range(rng.randrange(2, 16))]
+        document = [rng.randrange(letters) for _ in range(rng.randrange(0, 25))]
+        least = rng.randrange(1, 4)
+        found = decontamination.tile(np.array(item, np.uint64), np.array(document, np.uint64), least)
+        assert found == slow_tiles(item, document, min(least, len(item)))
+
+
+def test_one_word_repeated_is_tiled_at_once():
+    item, document = np.full(20_000, 7, np.uint64), np.full(1_000_000, 7, np.uint64)
+    assert decontamination.tile(item, document) == [(0, 0, 20_000)]
+    assert [t[2] for t in decontamination.tile(document, item)] == [20_000]
+
+
+def test_items_with_too_few_seeds_are_not_tiled():
+    item = np.arange(40, dtype=np.uint64)
+    assert decontamination.tile(item, item[:12], needed=12) == [(0, 0, 12)]
+    assert decontamination.tile(item, item[:12], needed=13) == []
+
+
 def test_contaminated_documents_and_clean_ones(spark):
     passage = " ".join(f"p{i}" for i in range(30))
     turned = " ".join(f"p{i}" for i in [*range(15, 30), *range(15)])
