@@ -19,7 +19,8 @@ it starts with:
   put together in order per pair, which gives every part its true start, and then all parts are
   folded at the same time.
 
-A pair with few attempts is a single part, whose start is its opening stock.  Parts stream
+A pair with few attempts is a single part, whose start is its opening stock; if all pairs are like
+that, none of the above is worked out.  Parts stream
 through their task in order, so no part is held in memory as a whole.  Orders beyond all the
 stock a pair ever had are always cancelled and don't count as its largest order.  Where orders are
 so large that a part could start with more than MOST_STARTS different stocks, the pair's parts are
@@ -234,8 +235,24 @@ def settle(attempts: DataFrame, stock: DataFrame, part_rows: int = PART_ROWS,
         *_ATTEMPT, "state", F.when(approved, F.lit(NO_STOCK_ROW)).otherwise(F.lit(SKIPPED)).alias("outcome"),
         F.lit(None).cast("bigint").alias("remaining"))
 
-    rows = written(in_parts(decisions.where(approved & F.col("opening").isNotNull()).drop("state"),
-                            part_rows, slot_seconds), "attempts")
+    known = decisions.where(approved & F.col("opening").isNotNull()).drop("state")
+    most = known.groupBy(*STOCK_KEY).count().agg(F.max("count")).first()[0] or 0
+    settled = _settle_whole(known) if most <= part_rows else _settle_parts(known, part_rows, slot_seconds)
+    return untouched.unionByName(settled.select(
+        *_ATTEMPT,
+        F.when(F.col("fulfilled"), F.lit(APPROVED)).otherwise(F.lit(CANCELLED)).alias("state"),
+        F.when(F.col("fulfilled"), F.lit(FULFILLED)).otherwise(F.lit(INSUFFICIENT)).alias("outcome"), "remaining"))
+
+
+def _settle_whole(attempts: DataFrame) -> DataFrame:
+    """Every pair folded from its opening stock as a single part."""
+    return _in_order(attempts.select(*_ATTEMPT, F.lit(0).cast("bigint").alias("part"), F.col("opening").alias("start"))
+                     ).mapInPandas(_fold, _FOLDED_TYPES)
+
+
+def _settle_parts(attempts: DataFrame, part_rows: int, slot_seconds: int) -> DataFrame:
+    """Pairs with many attempts folded in parts, all at the same time."""
+    rows = written(in_parts(attempts, part_rows, slot_seconds), "attempts")
     parts = written(part_bounds(rows), "attempt-parts")
     unsettled = parts.where("uncertain and not wide and not calm").select(*_PART, "lo", "hi")
     tables = _in_order(rows.select(*_PART, "quantity", "decided_at", "seq").join(unsettled, _PART)).mapInPandas(
@@ -252,11 +269,7 @@ def settle(attempts: DataFrame, stock: DataFrame, part_rows: int = PART_ROWS,
     folded = _in_order(rows.select(*_ATTEMPT, "part").join(starts.where("not calm"), _PART)
                        .drop("part").withColumnRenamed("run", "part")).mapInPandas(
         _fold, _FOLDED_TYPES)
-    settled = calm.unionByName(folded).select(
-        *_ATTEMPT,
-        F.when(F.col("fulfilled"), F.lit(APPROVED)).otherwise(F.lit(CANCELLED)).alias("state"),
-        F.when(F.col("fulfilled"), F.lit(FULFILLED)).otherwise(F.lit(INSUFFICIENT)).alias("outcome"), "remaining")
-    return untouched.unionByName(settled)
+    return calm.unionByName(folded)
 
 
 def stock_movements(settled: DataFrame, stock: DataFrame) -> DataFrame:
