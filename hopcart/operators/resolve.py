@@ -52,8 +52,14 @@ def lookup_orders(orders: DataFrame, users: DataFrame, store: DataFrame, product
     Added columns: user_neighborhood, store_neighborhood, unit_price, weight,
     weight_fee and reason.
     """
-    u = written(users_by_id(users), "users-by-id").withColumnRenamed("id", "__uid")
-    p = written(products_by_id(product), "products-by-id").withColumnRenamed("id", "__pid")
+    return lookup_by_id(orders, written(users_by_id(users), "users-by-id"), store,
+                        written(products_by_id(product), "products-by-id"), neighborhood)
+
+
+def lookup_by_id(orders: DataFrame, users: DataFrame, store: DataFrame, products: DataFrame,
+                 neighborhood: DataFrame | None = None) -> DataFrame:
+    """``lookup_orders`` with stored results of ``users_by_id`` and ``products_by_id``, for jobs that look up many times."""
+    u, p = users.withColumnRenamed("id", "__uid"), products.withColumnRenamed("id", "__pid")
     s = stores_by_id(store).withColumn("__store_found", F.lit(True)).withColumnRenamed("id", "__sid")
     out = (orders
            .join(p, orders["id_product"] == p["__pid"], "left")
