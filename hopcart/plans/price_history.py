@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_right
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,16 +50,12 @@ def links_on(days: list[dt.date], neighborhood: DataFrame, neighbors: DataFrame,
 
 def hops_on(days: list[dt.date], neighborhood: DataFrame, neighbors: DataFrame, store: DataFrame,
             changes: DataFrame) -> DataFrame:
-    """(day, id, landmark, hops): the fewest links to each store neighborhood on each of some days.
-
-    One search over all days at once: a vertex is a neighborhood on a day, so the graphs of
-    different days lie side by side and the number of rounds doesn't grow with the days.
-    """
-    links = links_on(days, neighborhood, neighbors, changes)
-    links = links.select(*[F.struct("day", F.col(end).alias("id")).alias(end) for end in ("src", "dst")])
-    landmarks = store_landmarks(store, neighborhood).select(
-        F.explode(F.array(*[F.lit(d) for d in days])).alias("day"), "id").select(F.struct("day", "id").alias("id"))
-    return landmark_hops(links, landmarks).select("id.day", "id.id", F.col("landmark.id").alias("landmark"), "hops")
+    """(day, id, landmark, hops): the fewest links to each store neighborhood on each of some days."""
+    links = written(links_on(days, neighborhood, neighbors, changes), "dated-links")
+    landmarks = written(store_landmarks(store, neighborhood), "store-neighborhoods")
+    return reduce(DataFrame.unionByName, [
+        landmark_hops(links.where(F.col("day") == F.lit(day)), landmarks).select(F.lit(day).alias("day"), "id", "landmark", "hops")
+        for day in days])
 
 
 def quote_price_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from hopcart.operators import graph
 from hopcart.operators.hop_repair import changed_hops
 from hopcart.plans.link_changes import hops_after_link_changes
 from tests.brute_force import adjacency, hops_from, stored_links, table
@@ -42,7 +43,9 @@ def _random_graphs(seed: int, graphs: int) -> tuple[list[str], set[frozenset], s
     return landmarks, before, after
 
 
-def test_changed_hops_of_random_graphs(spark):
+@pytest.mark.parametrize("task_links", [1_000_000, 1])
+def test_changed_hops_of_random_graphs(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_ROWS", task_links)
     landmarks, before, after = _random_graphs(seed=1, graphs=100)
     old, new = _hops(landmarks, before), _hops(landmarks, after)
     stored = spark.createDataFrame([(*pair, n) for pair, n in old.items()], "id string, landmark string, hops int")
@@ -51,6 +54,22 @@ def test_changed_hops_of_random_graphs(spark):
     assert {tuple(r) for r in found} == _differences(old, new)
 
 
+def test_long_chains_are_repaired_with_few_jobs(spark):
+    def chain(*cut: int) -> set[frozenset]:
+        return {frozenset((f"{i:03}", f"{(i + 1) % 80:03}")) for i in range(80) if i not in cut}
+
+    def jobs() -> int:
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("repair"))
+
+    old, new = _hops(["000"], chain(79)), _hops(["000"], chain(0))
+    stored = spark.createDataFrame([(*pair, n) for pair, n in old.items()], "id string, landmark string, hops int")
+    spark.sparkContext.setJobGroup("repair", "repair")
+    found = changed_hops(stored, _both_ways(spark, chain(79)), _both_ways(spark, chain(0))).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in found} == _differences(old, new)
+    assert 0 < jobs() < 40
+
+
 def test_nothing_changes_without_changed_links(spark):
     links = _both_ways(spark, {frozenset("ab")})
     stored = spark.createDataFrame([("a", "a", 0), ("b", "a", 1)], "id string, landmark string, hops int")
