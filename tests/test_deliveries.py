@@ -8,6 +8,7 @@ from operator import itemgetter
 
 import pytest
 
+from hopcart.operators import graph
 from hopcart.operators.graph import link_load
 from hopcart.plans import baskets, deliveries, price_history
 from tests.brute_force import adjacency, hops_from, rows, settled_sql, stored_links, table
@@ -41,7 +42,9 @@ def test_large_baskets_are_cut(spark):
     assert found == {(a, b): 2 if b < "p003" else 1 for a in products for b in products if a < b}
 
 
-def test_link_load_splits_between_routes(spark):
+@pytest.mark.parametrize("task_links", [1_000_000, 1])
+def test_link_load_splits_between_routes(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_ROWS", task_links)
     # two routes a-b-d and a-c-d, then d-e; f stands alone
     links = [("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("d", "e")]
     both = spark.createDataFrame(links + [(b, a) for a, b in links], "src string, dst string")
@@ -51,6 +54,17 @@ def test_link_load_splits_between_routes(spark):
         ("d", "e"): 4.0, ("b", "d"): 2.0, ("c", "d"): 2.0, ("a", "b"): 3.0, ("a", "c"): 2.0}
 
 
+def test_link_load_of_long_routes_takes_few_jobs(spark):
+    chain = [(f"{i:03}", f"{i + 1:03}") for i in range(60)]
+    both = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src string, dst string")
+    trips = spark.createDataFrame([("060", "000", 2.0), ("030", "000", 0.0)], "id string, landmark string, n double")
+    spark.sparkContext.setJobGroup("load", "load")
+    found = {(r["src"], r["dst"]): r["n"] for r in link_load(both, trips, ["n"]).collect()}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == dict.fromkeys(chain, 2.0)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("load")) < 30
+
+
 def test_delivery_link_load(spark, root):
     near = adjacency(stored_links(root))
     orders = {r["id"]: r for r in rows(root, settled_sql(ORDERS))}
