@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopcart.functions.pricing import is_finite, quote_price
+from hopcart.functions.pricing import hops_or_infinity
 from hopcart.operators.graph import hop_table, known_links, link_load
 from hopcart.operators.resolve import lookup_orders, stores_by_id
 from hopcart.operators.settlement import SETTLED_SQL, stock_movements, wall_clock_seconds
@@ -46,20 +47,31 @@ def delivery_link_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each order to its first offer that still has the goods; orders of a product come in order."""
-    product, left = None, {}
+    """Give each order to the cheapest other store that still has the goods.
+
+    A product comes with its stores first, then the hops to them from each neighborhood, then its orders in order.
+    """
+    stores, left, fee, most, hops = {}, None, None, 0, {}
     for batch in batches:
-        taken = []
-        for seq, of, units, offers in zip(*(batch.column(c).to_pylist() for c in ("seq", "id_product", "quantity", "offers")),
-                                          strict=True):
-            if of != product:
-                product, left = of, {}
-            for offer in offers:
-                stock = left.get(offer["id_store"], offer["stock"])
-                if stock >= units:
-                    left[offer["id_store"]] = stock - units
-                    taken.append({"seq": seq, "new_store": offer["id_store"], "new_price": offer["price"]})
-                    break
+        taken, shelves, reach = [], batch.column("shelf"), batch.column("hops")
+        for i, (seq, own, units, home, unit_price, weight) in enumerate(zip(
+                *(batch.column(c).to_pylist() for c in ("seq", "id_store", "quantity", "user_neighborhood", "unit_price", "weight")),
+                strict=True)):
+            if shelves[i].is_valid:
+                names, left, fee = (np.array(c) for c in shelves[i].values.flatten())
+                stores, most, hops = {name: k for k, name in enumerate(names)}, left.max(), {}
+            elif seq is None:
+                hops[home] = np.array(reach[i].values)
+            elif units <= most:
+                price = unit_price * units + ((weight * units) * fee) * hops[home]
+                fits = np.isfinite(price) & (left >= units)
+                if own in stores:
+                    fits[stores[own]] = False
+                if fits.any():
+                    best = np.where(fits, price, np.inf).argmin()  # the first of equal prices, so the smallest id
+                    left[best] -= units
+                    most = left.max()
+                    taken.append({"seq": seq, "new_store": names[best], "new_price": price[best]})
         if taken:
             yield pa.RecordBatch.from_pylist(taken)
 
@@ -67,29 +79,31 @@ def _serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def reroute(orders: DataFrame, stock: DataFrame, store: DataFrame, hops: DataFrame) -> DataFrame:
     """(seq, new_store, new_price) of orders that another store can deliver, first come, first served.
 
-    ``orders`` has seq, decided_at, id_product, id_store, quantity, user_neighborhood, unit_price and
+    ``orders`` has seq, decided_at, id_product, id_store, quantity (1 or more), user_neighborhood, unit_price and
     weight.  Each goes to the store with the lowest price whose remaining ``stock`` covers all of it.
 
-    The stores that could deliver are priced once per product, quantity and neighborhood, and left out
-    where even the opening stock is too low.  Only orders with such a store are served one by one,
-    product by product.  They stream through their task, which holds no more than one product's stock.
+    Orders are served one by one, product by product, as they compete for the same stock.  They stream through their
+    task, which gets a product's stores once and the hops to them once per neighborhood, not with every order.
+    It holds no more than that for one product, and prices only orders that some store may still fill.
     """
-    kind = ["id_product", "quantity", "user_neighborhood", "unit_price", "weight"]
-    wanted = written(orders.select(*kind).distinct(), "wanted-goods")
+    orders = orders.where("unit_price is not null and weight is not null").select(
+        "seq", "decided_at", *STOCK_KEY, "quantity", "user_neighborhood", "unit_price", "weight")
+    homes = written(orders.select("id_product", "user_neighborhood").distinct(), "ordering-neighborhoods")
+    shelves = stock.where("quantity >= 1").select(*STOCK_KEY, F.col("quantity").alias("stock")).join(
+        homes.select("id_product").distinct(), "id_product", "left_semi")
+    shelves = written(shelves.join(stores_by_id(store).where("weight_fee is not null").withColumnRenamed("id", "id_store"),
+                                   "id_store"), "filled-shelves")
     located = hops.select(F.col("id").alias("user_neighborhood"), F.col("landmark").alias("store_neighborhood"), "hops")
-    offers = (wanted.join(stock.select("id_product", "id_store", F.col("quantity").alias("stock")), "id_product")
-              .where(F.col("stock") >= F.col("quantity"))
-              .join(stores_by_id(store).withColumnRenamed("id", "id_store"), "id_store")
-              .join(located, ["user_neighborhood", "store_neighborhood"])
-              .withColumn("price", quote_price("unit_price", "quantity", "weight", "weight_fee", "hops"))
-              .where(is_finite("price")).groupBy("id_product", "quantity", "user_neighborhood")
-              .agg(F.sort_array(F.collect_list(F.struct("price", "id_store", "stock"))).alias("offers")))
-    offers = written(offers, "offers")
-    others = F.filter("offers", lambda o: o["id_store"] != F.col("id_store"))
-    served = (orders.join(offers, ["id_product", "quantity", "user_neighborhood"]).withColumn("offers", others)
-              .where(F.size("offers") > 0).repartition("id_product").sortWithinPartitions("id_product", "decided_at", "seq"))
-    return served.select("seq", "id_product", "quantity", "offers").mapInArrow(
-        _serve, "seq bigint, new_store string, new_price double")
+    reach = (homes.join(shelves, "id_product").join(located, ["user_neighborhood", "store_neighborhood"], "left")
+             .groupBy("id_product", "user_neighborhood")
+             .agg(F.sort_array(F.collect_list(F.struct("id_store", hops_or_infinity("hops").cast("float").alias("hops")))).alias("to"))
+             .select("id_product", "user_neighborhood", F.col("to.hops").alias("hops"), F.lit(1).alias("turn")))
+    shelf = shelves.groupBy("id_product").agg(
+        F.sort_array(F.collect_list(F.struct("id_store", "stock", "weight_fee"))).alias("shelf")).withColumn("turn", F.lit(0))
+    stocked = orders.join(shelf.select("id_product"), "id_product", "left_semi").withColumn("turn", F.lit(2))
+    served = (stocked.unionByName(reach, allowMissingColumns=True).unionByName(shelf, allowMissingColumns=True)
+              .repartition("id_product").sortWithinPartitions("id_product", "turn", "decided_at", "seq"))
+    return served.mapInArrow(_serve, "seq bigint, new_store string, new_price double")
 
 
 def reroute_unfilled_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 
 from hopcart.operators import graph
@@ -165,3 +166,18 @@ def test_quote_price_drift(spark, root):
     assert set(found) == set(expected)
     assert all(same(a, b) for k in expected for a, b in zip(found[k], expected[k], strict=True))
     assert any(not same(r[2], r[3]) for r in found.values())
+
+
+def test_orders_are_served_without_a_list_of_offers_each():
+    """A product's stores and the hops to them come once, however many orders follow."""
+    types = pa.schema([
+        ("seq", pa.int64()), ("id_store", pa.string()), ("quantity", pa.int64()), ("user_neighborhood", pa.string()),
+        ("unit_price", pa.float64()), ("weight", pa.float64()), ("hops", pa.list_(pa.float32())),
+        ("shelf", pa.list_(pa.struct([("id_store", pa.string()), ("stock", pa.int64()), ("weight_fee", pa.float64())])))])
+    shelf = [{"id_store": s, "stock": n, "weight_fee": 1.0} for s, n in (("a", 9), ("b", 3), ("c", 2), ("d", 9))]
+    order = {"id_store": "a", "user_neighborhood": "x", "unit_price": 10.0, "weight": 1.0}
+    sent = [{"shelf": shelf}, {"user_neighborhood": "x", "hops": [0.0, 2.0, 2.0, math.inf]},
+            *[order | {"seq": i, "quantity": q} for i, q in enumerate((2, 2, 2, 1, 1))], order | {"seq": 5, "quantity": 1, "id_store": "z"}]
+    batches = [pa.RecordBatch.from_pylist(part, types) for part in (sent[:3], sent[3:])]
+    served = [tuple(r.values()) for b in deliveries._serve(batches) for r in b.to_pylist()]
+    assert served == [(0, "b", 24.0), (1, "c", 24.0), (3, "b", 12.0), (5, "a", 10.0)]
