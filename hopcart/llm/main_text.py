@@ -2,14 +2,15 @@
 
 A page is cut into blocks by its markup.  Elements that never hold the article (menus,
 footers, sidebars, forms, adverts, comments and the like) go; blocks inside an article or main
-element stay.  Pages without such an element have loose blocks, and there the host's other
-pages decide: the words of their loose blocks are joined into one sequence, its suffix array
-gives every long run of words that different pages share, and a block mostly covered by such
-runs is boilerplate, of which only unique runs stay.
+element stay.  Pages without such an element have loose blocks, and there the host's pages
+decide: suffix arrays over the words that stand outside articles, on all pages of the host, give
+every long run of words that different pages share.  A loose block mostly covered by such runs is
+boilerplate, of which only unique runs stay.
 
 Hosts with many pages are split into groups of bounded size, each with a suffix array of its
-own; what a host repeats on its pages repeats in every group.  A repeated page_id is a page of
-its own in each row.  Null and empty html, and pages without article text, give empty text.
+own.  The pages that hold a run are added up over all groups of the host, so it does not matter how
+pages are grouped.  A repeated page_id is a page of its own in each row.  Null and empty html, and
+pages without article text, give empty text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopcart.llm.tables import materialise, read_table
-from hopcart.llm.wordhash import hash_words
+from hopcart.llm.wordhash import hash_words, mix
 
 GROUP_PAGES = 200
 REPEATED_WORDS = 5  # words of the shortest run that counts as repeated
@@ -53,7 +54,7 @@ _SPACE = re.compile(r"\s+")
 
 class _Blocks(HTMLParser):
     """Collects (text, whether it lies in an article element, whether an element around it looks like boilerplate)
-    per block, leaving out what never holds the article."""
+    per block that may hold the article, and apart from these the text of menus, footers and the like."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -61,8 +62,10 @@ class _Blocks(HTMLParser):
         self.count: Counter[str] = Counter()
         self.out = [0, 0, 0]  # open elements that keep, may leave out and surely leave out their content
         self.inside = self.around = 0  # open article elements, and doubtful elements around the outermost one
+        self.unread = 0  # open elements whose content is no text for readers
         self.text: list[str] = []
         self.blocks: list[tuple[str, bool, bool]] = []
+        self.left_out: list[str] = []
 
     def cut(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
@@ -104,6 +107,7 @@ class _Blocks(HTMLParser):
         self.open.append((tag, leave, article))
         self.count[tag] += 1
         self.out[leave] += 1
+        self.unread += tag in _NEVER_INLINE
         self.inside += article
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -122,6 +126,7 @@ class _Blocks(HTMLParser):
             if article or name in _BLOCKS or name in _NEVER:
                 self.cut()
             self.out[leave] -= 1
+            self.unread -= name in _NEVER_INLINE
             self.inside -= article
             if name == tag:
                 return
@@ -129,21 +134,31 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.out[2]:
             self.text.append(data)
+        elif not self.unread:
+            self.left_out.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, bool]]:
-    """The blocks of a page that may be article text, and whether each surely is.
-
-    Where a page has an article element, only the blocks inside one are returned.
-    """
+def split_page(html: str) -> tuple[list[str], list[str], str]:
+    """A page's article blocks, or its loose blocks if it has no article element, and all text beside them."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.cut()
-    article = [(text, True) for text, inside, doubtful in parser.blocks if inside and not doubtful]
+    article = [text for text, inside, doubtful in parser.blocks if inside and not doubtful]
     # an article inside a form or a box with a misleading name is still the article
-    article = article or [(text, True) for text, inside, _ in parser.blocks if inside]
-    return article or [(text, False) for text, _, doubtful in parser.blocks if not doubtful]
+    article = article or [text for text, inside, _ in parser.blocks if inside]
+    loose = [] if article else [text for text, _, doubtful in parser.blocks if not doubtful]
+    beside = [text for text, inside, doubtful in parser.blocks if not inside and (article or doubtful)]
+    return article, loose, " ".join([*beside, *parser.left_out])
+
+
+def page_blocks(html: str) -> list[tuple[str, bool]]:
+    """The blocks of a page that may be article text, and whether each surely is.
+
+    Where a page has an article element, only the blocks inside one are returned.
+    """
+    article, loose, _ = split_page(html)
+    return [(text, True) for text in article] or [(text, False) for text in loose]
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -161,57 +176,80 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
             return order
 
 
-def repeated_words(tokens: np.ndarray, pages: np.ndarray, least: int = REPEATED_WORDS,
-                   shared: int = SHARED_PAGES) -> np.ndarray:
-    """Which words lie in a run of at least ``least`` words found on at least ``shared`` pages.
+def run_starts(pages: np.ndarray, least: int = REPEATED_WORDS) -> np.ndarray:
+    """Where a run of ``least`` words begins.  ``pages`` has the page of every word, page after page."""
+    starts = np.arange(len(pages))
+    return starts[starts + least <= np.searchsorted(pages, pages, "right")]
 
-    ``tokens`` are the words of all pages, page after page; a run never crosses a page's end.
-    """
-    n = len(tokens)
-    covered = np.zeros(n + 1, np.int64)
-    if n < least:
-        return covered[:n] > 0
-    order = suffix_array(tokens)
-    ends = np.searchsorted(pages, pages, "right")
-    order = order[order + least <= ends[order]]
-    if not len(order):
-        return covered[:n] > 0
-    same = np.ones(len(order) - 1, bool)
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, least: int = REPEATED_WORDS) -> np.ndarray:
+    """One number for the ``least`` words from each start, the same on all pages."""
+    hashed = np.zeros(len(starts), np.uint64)
+    for k in range(least):
+        hashed = mix(hashed + words[starts + k])
+    return hashed.view(np.int64)
+
+
+def runs_of_pages(words: np.ndarray, pages: np.ndarray, least: int = REPEATED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A start of every different run of ``least`` words, and the number of pages that hold the run."""
+    order = suffix_array(words) if len(words) else np.zeros(0, np.int64)
+    order = order[np.isin(order, run_starts(pages, least))]
+    same = np.ones(max(len(order) - 1, 0), bool)
     for k in range(least):
-        same &= tokens[order[1:] + k] == tokens[order[:-1] + k]
-    group = np.r_[0, np.cumsum(~same)]  # suffixes with equal first words are neighbours
-    holders = np.unique(np.stack([group, pages[order]]), axis=1)[0]
-    hits = order[np.bincount(holders, minlength=group[-1] + 1)[group] >= shared]
-    np.add.at(covered, hits, 1)
-    np.add.at(covered, np.minimum(hits + least, n), -1)
-    return np.cumsum(covered)[:n] > 0
+        same &= words[order[1:] + k] == words[order[:-1] + k]
+    first = np.flatnonzero(np.r_[np.ones(min(len(order), 1), bool), ~same])  # suffixes with equal first words are neighbours
+    run = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
+    holders = np.unique(np.stack([run, pages[order]]), axis=1)[0]
+    return order[first], np.bincount(holders, minlength=len(first))
+
+
+def _hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word and the text it is in."""
+    words, texts_of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, _, hashed, rows in hash_words(pa.array(texts, pa.string())):
+        words.append(hashed)
+        texts_of.append(rows + first)
+    return np.concatenate(words), np.concatenate(texts_of)
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [page_blocks(h.as_py()) for h in batch.column("html")]
-        loose = [bool(b) and not b[0][1] for b in found]
+        found = [split_page(h.as_py()) for h in batch.column("html")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array([[t for t, _ in b] for b in found], pa.list_(pa.string())),
-             pa.array(loose, pa.bool_())], ["page_id", "url", "blocks", "loose"])
-
-
-def _drop_repeated(pages: pd.DataFrame) -> pd.DataFrame:
-    """One group of a host's pages: drops loose blocks that other pages mostly repeat, but for their unique runs."""
+            [batch.column("row"), batch.column("page_id"), batch.column("url"),
+             pa.array(["\n\n".join(article) for article, _, _ in found], pa.string()),
+             pa.array([loose for _, loose, _ in found], pa.list_(pa.string())),
+             pa.array([beside for _, _, beside in found], pa.string())],
+            ["row", "page_id", "url", "text", "blocks", "beside"])
+
+
+def _count_runs(key: tuple, pages: pd.DataFrame) -> pd.DataFrame:
+    """The runs of words outside articles in one group of a host's pages, and how many of the pages hold each."""
+    texts = [text for loose, beside in zip(pages["blocks"], pages["beside"], strict=True) for text in (" ".join(loose), beside)]
+    words, text_of = _hashed(texts)
+    starts, holders = runs_of_pages(words, text_of // 2)
+    # the group is named only where loose blocks will ask for it
+    group = key[1] if any(len(loose) for loose in pages["blocks"]) else None
+    return pd.DataFrame({"host": key[0], "group": pd.array([group] * len(starts), "Int64"),
+                         "run": run_hashes(words, starts), "pages": holders})
+
+
+def _drop_repeated(pages: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """One group of a host's pages: drops loose blocks that shared runs mostly cover, but for their unique runs."""
     blocks = [b for page in pages["blocks"] for b in page]
     page_of = np.repeat(np.arange(len(pages)), [len(b) for b in pages["blocks"]])
-    words, block_of = [], []
-    for first, _, hashed, rows in hash_words(pa.array(blocks, pa.string())):
-        words.append(hashed)
-        block_of.append(rows + first)
-    words, block_of = np.concatenate(words), np.concatenate(block_of)
-    repeated = repeated_words(words, page_of[block_of])
-    starts = np.searchsorted(block_of, np.arange(len(blocks) + 1))
-    share = np.bincount(block_of, repeated, len(blocks)) / np.maximum(np.bincount(block_of, minlength=len(blocks)), 1)
+    words, block_of = _hashed(blocks)
+    starts = run_starts(page_of[block_of])
+    hits = starts[np.isin(run_hashes(words, starts), shared["run"].to_numpy(np.int64))]
+    repeated = np.zeros(len(words), bool)
+    for k in range(REPEATED_WORDS):
+        repeated[hits + k] = True
+    begins = np.searchsorted(block_of, np.arange(len(blocks) + 1))
+    share = np.bincount(block_of, repeated, len(blocks)) / np.maximum(np.diff(begins), 1)
     kept = [[] for _ in range(len(pages))]
     for i, (block, page) in enumerate(zip(blocks, page_of, strict=True)):
         if share[i] >= 0.5:  # words are parted by single spaces here
-            gone = repeated[starts[i]: starts[i + 1]]
+            gone = repeated[begins[i]: begins[i + 1]]
             block = " ".join(w for w, g in zip(block.split(" "), gone, strict=True) if not g)
         if block:
             kept[page].append(block)
@@ -220,16 +258,24 @@ def _drop_repeated(pages: pd.DataFrame) -> pd.DataFrame:
 
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page."""
-    typed = pages.select(pages["page_id"].cast("bigint").alias("page_id"), pages["url"].cast("string").alias("url"),
-                         F.coalesce(pages["html"], F.lit("")).alias("html"))
-    parsed = materialise(typed.mapInArrow(_parse, "page_id bigint, url string, blocks array<string>, loose boolean"),
-                         "main-text")
-    certain = parsed.where(~F.col("loose")).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
-    loose = parsed.where("loose").withColumn(
-        "host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^:]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")))
-    sizes = loose.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
-    dealt = loose.join(sizes, "host").withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-    unique = dealt.groupBy("host", "group").applyInPandas(_drop_repeated, "page_id bigint, url string, text string")
+    typed = pages.select(F.monotonically_increasing_id().alias("row"), pages["page_id"].cast("bigint").alias("page_id"),
+                         pages["url"].cast("string").alias("url"), F.coalesce(pages["html"], F.lit("")).alias("html"))
+    parsed = materialise(typed.mapInArrow(
+        _parse, "row bigint, page_id bigint, url string, text string, blocks array<string>, beside string"), "main-text")
+    is_loose = F.size("blocks") > 0
+    certain = parsed.where(~is_loose).select("page_id", "url", "text")
+
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
+    outside = parsed.drop("text").withColumn("host", host)
+    sizes = outside.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
+    dealt = outside.join(sizes, "host").withColumn("group", F.pmod(F.xxhash64("row"), F.col("groups"))).repartition(
+        "host", "group")  # the groups of a host over many tasks
+    runs = dealt.select("host", "group", "blocks", "beside").groupBy("host", "group").applyInPandas(
+        _count_runs, "host string, group bigint, run bigint, pages bigint")
+    shared = runs.groupBy("host", "run").agg(F.sum("pages").alias("pages"), F.collect_set("group").alias("groups")).where(
+        F.col("pages") >= SHARED_PAGES).select("host", F.explode("groups").alias("group"), "run")
+    unique = dealt.where(is_loose).select("host", "group", "page_id", "url", "blocks").groupBy("host", "group").cogroup(
+        shared.groupBy("host", "group")).applyInPandas(_drop_repeated, "page_id bigint, url string, text string")
     return certain.unionByName(unique).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

@@ -169,6 +169,22 @@ def test_repeated_runs_of_a_host_go(spark):
     assert found[9] == "alone\n\nall rights of this site are reserved by us"
 
 
+def test_repeats_are_counted_over_all_pages_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "GROUP_PAGES", 1)
+    notice = "all rights of this site are reserved by us"
+    rows = [(i, f"http://h.org/{i}", f"<p>own words number {i} of page {i * 7}</p><div>{notice}</div>") for i in range(6)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"own words number {i} of page {i * 7}" for i in range(6)}
+
+
+def test_what_stands_around_articles_shows_what_a_host_repeats(spark):
+    notice = "all rights of this site are reserved by us"
+    rows = [(i, f"http://h.org/{i}", f"<article>{notice}</article><footer>{notice}</footer>") for i in range(3)]
+    rows += [(5, "http://h.org/5", f"<p>own words</p><div>{notice}</div>"), (6, "http://other.org", f"<div>{notice}</div>")]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {0: notice, 1: notice, 2: notice, 5: "own words", 6: notice}
+
+
 def test_suffix_array_sorts_suffixes():
     tokens = np.random.default_rng(4).integers(0, 3, 200)
     assert main_text.suffix_array(tokens).tolist() == sorted(range(200), key=lambda i: tokens[i:].tolist())
