@@ -162,11 +162,16 @@ def stock_at(moments: DataFrame, attempts: DataFrame) -> DataFrame:
 def quotes_beyond_stock(spark: SparkSession, root: str) -> DataFrame:
     """Quotes for more than the store had left when the message arrived, and whether the customer approved one."""
     t = Tables(spark, root)
-    quoted = resolved_messages(t).where("reason is null").select(
-        "seq", "id", *STOCK_KEY, "quantity", "received_at", F.col("received_at").alias("at"))
-    attempts = settled_decisions(t).where(F.col("outcome").isin(FULFILLED, INSUFFICIENT))
-    opening = t.stock.select(*STOCK_KEY, F.col("quantity").alias("opening"))
-    on_hand = stock_at(quoted, attempts).join(opening, list(STOCK_KEY)).withColumn("on_hand", F.coalesce("left", "opening"))
+    quoted = resolved_messages(t).where("reason is null").select("seq", "id", *STOCK_KEY, "quantity", "received_at")
+    attempts = written(settled_decisions(t).where(F.col("outcome").isin(FULFILLED, INSUFFICIENT)).select(
+        "seq", *STOCK_KEY, "decided_at", "remaining"), "attempts")
+    # most quotes ask for no more than the pair's lowest stock ever, and their moment doesn't matter
+    lowest = attempts.groupBy(*STOCK_KEY).agg(F.min("remaining").alias("lowest"))
+    shelves = t.stock.select(*STOCK_KEY, F.col("quantity").alias("opening")).join(lowest, list(STOCK_KEY), "left")
+    doubtful = written(quoted.join(shelves, list(STOCK_KEY)).where(F.col("quantity") > F.least("opening", "lowest")).select(
+        *quoted.columns, "opening", F.col("received_at").alias("at")), "doubtful-quotes")
+    attempts = attempts.join(doubtful.select(*STOCK_KEY).distinct(), list(STOCK_KEY), "left_semi")
+    on_hand = stock_at(doubtful, attempts).withColumn("on_hand", F.coalesce("left", "opening"))
     approved = t.decision.where(F.col("state") == APPROVED).select(F.col("order_id").alias("id"), F.lit(True).alias("approved")).distinct()
     return on_hand.where("quantity > on_hand").join(approved, "id", "left").select(
         "seq", "id", *STOCK_KEY, "quantity", "received_at", "on_hand", F.coalesce("approved", F.lit(False)).alias("approved"))

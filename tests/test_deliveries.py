@@ -11,7 +11,7 @@ import pytest
 
 from hopcart.operators import graph
 from hopcart.operators.graph import link_load
-from hopcart.plans import baskets, deliveries, price_history
+from hopcart.plans import baskets, deliveries, price_history, quoting
 from tests.brute_force import adjacency, hops_from, rows, settled_sql, stored_links, table
 from tests.oracle import assert_same
 
@@ -181,3 +181,15 @@ def test_orders_are_served_without_a_list_of_offers_each():
     batches = [pa.RecordBatch.from_pylist(part, types) for part in (sent[:3], sent[3:])]
     served = [tuple(r.values()) for b in deliveries._serve(batches) for r in b.to_pylist()]
     assert served == [(0, "b", 24.0), (1, "c", 24.0), (3, "b", 12.0), (5, "a", 10.0)]
+
+
+def test_only_quotes_that_stock_may_not_have_covered_are_followed(spark, tiny, monkeypatch):
+    followed, stock_at = [], deliveries.stock_at
+
+    def counted(moments, attempts):
+        followed.append(moments.count())
+        return stock_at(moments, attempts)
+
+    monkeypatch.setattr(deliveries, "stock_at", counted)
+    found = deliveries.quotes_beyond_stock(spark, tiny).count()
+    assert 0 < found <= followed[0] < quoting.quote_orders(spark, tiny).count() / 2
