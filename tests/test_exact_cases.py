@@ -122,3 +122,14 @@ def test_lifecycle_writes_its_quarantine(spark, market, tmp_path):
     out = str(tmp_path / "life")
     assert reports.order_lifecycle(spark, market, out=out).count() == 1
     assert [r["corrupt"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["ping"]
+
+
+@pytest.mark.parametrize("price, expected", [
+    ('""', None), ("null", None), ('" "', None), ("2", 2.0), ("2.5", 2.5), ("1e3", 1000.0), ('"2.5"', 2.5), ("true", None), ('{"id": 1}', None)])
+def test_fields_of_every_type_are_told_apart(spark, price, expected):
+    start = '{"state": "s", "id": "o", "date": "2026-03-08 02:30:00", "id_user": "u", "id_store": "t", "id_product": "p", '
+    bodies = [start + f'"quantity": {q}, "price": {price}{more}}}' for q in ("3", '"3"') for more in ("", ', "note": {"id": 1}')]
+    wrong = [bodies[0].replace('"u"', other) for other in ("7", "null", "{}", "true")]
+    found = decode_orders(spark.createDataFrame([(b,) for b in bodies + wrong], "body string")).collect()
+    assert {(r["id_user"], r["quantity"], r["price"], r["corrupt"]) for r in found} == {
+        ("u", 3, expected, None), *((None, None, None, b) for b in wrong)}
