@@ -91,12 +91,10 @@ def nearest_store_per_user(spark: SparkSession, root: str) -> DataFrame:
     stores = _located_stores(t.store, t.neighborhood)
     per_store = hops.join(stores.select(F.col("id").alias("store"), F.col("neighborhood_id").alias("landmark")),
                           "landmark")
-    best = per_store.groupBy("id").agg(F.min(F.struct("hops", "store")).alias("b"))
-    counts = (per_store.join(best.select("id", F.col("b.hops").alias("min_hops")), "id")
-              .where(F.col("hops") == F.col("min_hops")).groupBy("id").agg(F.count(F.lit(1)).alias("stores_at_min")))
-    nearest = best.join(counts, "id").select(F.col("id").alias("neighborhood_id"),
-                                             F.col("b.store").alias("nearest_store"),
-                                             F.col("b.hops").alias("hops"), "stores_at_min")
+    at_hops = per_store.groupBy("id", "hops").agg(F.min("store").alias("store"), F.count(F.lit(1)).alias("stores"))
+    best = at_hops.groupBy("id").agg(F.min(F.struct("hops", "store", "stores")).alias("b"))
+    nearest = best.select(F.col("id").alias("neighborhood_id"), F.col("b.store").alias("nearest_store"),
+                          F.col("b.hops").alias("hops"), F.col("b.stores").alias("stores_at_min"))
     located_users = _agreeing_users(t.users).join(
         g.vertex_ids(t.neighborhood).withColumnRenamed("id", "neighborhood_id"), "neighborhood_id", "left_semi")
     return located_users.join(nearest, "neighborhood_id", "left").select(
